@@ -60,3 +60,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the SparkContext checkpoints into the shared folder.
+
+    Iterative MLlib jobs and ``DataFrame.checkpoint`` write to the context's
+    checkpoint folder; when none is set it is pointed below ``shared_dir``.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    target = f"{shared_dir(spark)}/rdd"
+    spark.sparkContext.setCheckpointDir(target)
+    return target
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage, so
+    later stages and a lost executor recompute from files, not from scans."""
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
