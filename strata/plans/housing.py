@@ -30,12 +30,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.histogram import fixed_histogram, stacked_histogram
+from strata.operators.knn import exact_knn, majority_vote
 from strata.operators.linear import fit_elastic_net, fit_ridge, linear_prediction, moments
 from strata.operators.metrics import confusion_counts, per_class, regression_errors
 from strata.session import Tables, ensure_rdd_checkpoint_dir, new_run_dir, reliable_checkpoint
@@ -539,3 +539,74 @@ def pca_projection(spark: SparkSession, base: str) -> DataFrame:
         "tract_id", "pc1", "pc2", F.lit(float(explained[0])).alias("explained1"),
         F.lit(float(explained[1])).alias("explained2"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Nearest neighbours
+# ---------------------------------------------------------------------------
+
+def _ids(neighbours: str = "neighbours") -> F.Column:
+    return F.transform(F.col(neighbours), lambda x: x.getField("tract_id"))
+
+
+def _pca_points(spark: SparkSession, base: str) -> DataFrame:
+    df, _ = prepare(spark, base)
+    proj, _ = pca_frame(df)
+    return proj.select("tract_id", "pc1", "pc2", "split", "label")
+
+
+def knn_classification(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Exact k-nearest-neighbour vote on the two principal components: every
+    test row against the whole train set, ties in distance broken by the
+    smaller id, equal votes going to ABOVE."""
+    pts = _pca_points(spark, base)
+    train, test = _train_test(pts)
+    nn = exact_knn(test, train, k, ("pc1", "pc2"), ["pc1", "pc2"], "tract_id", payload=["label"])
+    return test.select("tract_id", "label").join(nn, "tract_id").select(
+        "tract_id", "label", majority_vote(F.col("neighbours"), "label", k, BELOW, ABOVE).alias("predicted"),
+        _ids().alias("nearest_ids"),
+    )
+
+
+def knn_approx_neighbours(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Approximate neighbours on the two principal components for large
+    inputs: one round of the grid search (the query's cell and its eight
+    neighbours), so each query costs a bounded number of distance
+    evaluations; up to ``k`` train ids in distance order."""
+    pts = _pca_points(spark, base)
+    train, test = _train_test(pts)
+    nn = exact_knn(test, train, k, ("pc1", "pc2"), ["pc1", "pc2"], "tract_id", rounds=1)
+    return nn.select("tract_id", _ids().alias("nearest_ids"))
+
+
+def knn_k_sweep(spark: SparkSession, base: str, max_k: int = 19) -> DataFrame:
+    """Mean five-fold accuracy of k-nearest-neighbour voting for k = 1..max_k
+    on the 13 standardised features, and the best k (smallest on a tie).
+
+    Each row's ``max_k`` nearest rows of the other folds are found once
+    (exactly, on a grid over the first two principal components of the
+    features, distances in all 13), and every k votes from that list.
+    """
+    df, _ = prepare(spark, base)
+    means, axes, _ = principal_axes(df, 2)
+    pts = df.select("tract_id", "fold", "label", *FEATURES, *project(df, means, axes, ["g1", "g2"]))
+    nn = exact_knn(pts, pts, max_k, ("g1", "g2"), FEATURES, "tract_id", payload=["label"], exclude_equal="fold")
+    votes = (
+        pts.select("tract_id", "fold", "label")
+        .join(nn, "tract_id")
+        .select("fold", "label", "neighbours", F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k"))
+    )
+    hits = votes.select(
+        "fold", "k",
+        (F.col("label") == _vote_k(F.col("neighbours"), F.col("k"))).cast("double").alias("hit"),
+    )
+    per_fold = hits.groupBy("k", "fold").agg(F.avg("hit").alias("acc"))
+    per_k = per_fold.groupBy("k").agg(F.avg("acc").alias("accuracy"))
+    best = F.row_number().over(Window.orderBy(F.col("accuracy").desc(), F.col("k").asc())) == 1
+    return per_k.select(F.col("k").cast("int").alias("k"), "accuracy", best.alias("best"))
+
+
+def _vote_k(neighbours: F.Column, k: F.Column) -> F.Column:
+    first = F.slice(neighbours, F.lit(1), k)
+    below = F.size(F.filter(first, lambda x: x.getField("label") == F.lit(BELOW)))
+    return F.when(below * 2 > F.size(first), F.lit(BELOW)).otherwise(F.lit(ABOVE))
