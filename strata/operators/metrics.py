@@ -96,15 +96,17 @@ def classification_report(cells: DataFrame) -> DataFrame:
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"),
         F.sum("support").alias("n"), F.first("accuracy").alias("acc"),
     )
-    extra = summary.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("accuracy").alias("class_label"), F.col("acc").alias("precision"),
-                         F.col("acc").alias("recall"), F.col("acc").alias("f1"), F.col("n").alias("support")),
-                F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n")),
-                F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("n")),
-            )
+    def entry(name: str, p: str, r: str, f: str):
+        return F.struct(
+            F.lit(name).alias("class_label"), F.col(p).alias("precision"), F.col(r).alias("recall"),
+            F.col(f).alias("f1"), F.col("n").alias("support"),
         )
+
+    extra = summary.select(
+        F.inline(F.array(
+            entry("accuracy", "acc", "acc", "acc"), entry("macro avg", "mp", "mr", "mf"),
+            entry("weighted avg", "wp", "wr", "wf"),
+        ))
     )
     return rows.select("class_label", "precision", "recall", "f1", "support").unionByName(
         extra.select(
