@@ -232,8 +232,7 @@ SELECT bin, chas, n, sum(n) OVER (PARTITION BY bin ORDER BY chas) AS cumulative
 # Linear models
 # ---------------------------------------------------------------------------
 
-def _linear_job(spark: SparkSession, base: str, fitter) -> DataFrame:
-    df, _ = prepare(spark, base)
+def _linear_fit(spark: SparkSession, df: DataFrame, fitter) -> DataFrame:
     train, test = _train_test(df)
     intercept, coef = fitter(moments(train, FEATURES, TARGET))
     mse, r2 = regression_errors(test.withColumn("pred", linear_prediction(intercept, coef, FEATURES)), TARGET, "pred")
@@ -243,6 +242,11 @@ def _linear_job(spark: SparkSession, base: str, fitter) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, mse double, r2 double")
 
 
+def _linear_job(spark: SparkSession, base: str, fitter) -> DataFrame:
+    df, _ = prepare(spark, base)
+    return _linear_fit(spark, df, fitter)
+
+
 def ols_regression(spark: SparkSession, base: str) -> DataFrame:
     """Least squares of medv on the standardised features, with test error."""
     return _linear_job(spark, base, lambda m: fit_ridge(m, 0.0))
@@ -286,14 +290,25 @@ def _forest(num_trees: int, max_depth: int, min_leaf: int, strategy: str) -> Ran
     )
 
 
-def _regressor_job(spark: SparkSession, base: str, estimator) -> DataFrame:
+def _regressor_eval(spark: SparkSession, df: DataFrame, estimator) -> DataFrame:
     ensure_rdd_checkpoint_dir(spark)
-    df, _ = prepare(spark, base)
     train, test = _train_test(df)
     mse, r2 = regression_errors(_fit_predict_regressor(estimator, train, test), TARGET, "pred")
     return _errors_row(spark, mse, r2)
 
 
+def _regressor_job(spark: SparkSession, base: str, estimator) -> DataFrame:
+    df, _ = prepare(spark, base)
+    return _regressor_eval(spark, df, estimator)
+
+
+def _gbt_regressor() -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol="features", labelCol=TARGET, maxIter=300, stepSize=0.1, maxDepth=3, seed=SEED,
+        checkpointInterval=10,
+    )
+
+
 def forest_regression(spark: SparkSession, base: str) -> DataFrame:
     """100-tree forest, every split considering all features, trees as deep
     as MLlib allows (30)."""
@@ -308,23 +323,24 @@ def forest_regression_tuned(spark: SparkSession, base: str) -> DataFrame:
 
 def gbt_regression(spark: SparkSession, base: str) -> DataFrame:
     """Squared-error boosting: 300 rounds of depth-3 trees at step 0.1."""
-    est = GBTRegressor(
-        featuresCol="features", labelCol=TARGET, maxIter=300, stepSize=0.1, maxDepth=3, seed=SEED,
-        checkpointInterval=10,
-    )
-    return _regressor_job(spark, base, est)
+    return _regressor_job(spark, base, _gbt_regressor())
 
 
 def forest_regression_cv(spark: SparkSession, base: str) -> DataFrame:
     """Five-fold cross-validated 300-tree, depth-5 forest (4 rows per leaf,
     square-root features): mean and population std of the fold MSEs, and the
     R^2 of all out-of-fold predictions."""
-    ensure_rdd_checkpoint_dir(spark)
     df, _ = prepare(spark, base)
+    return _forest_cv(spark, df)
+
+
+def _forest_cv(spark: SparkSession, df: DataFrame) -> DataFrame:
+    ensure_rdd_checkpoint_dir(spark)
     preds = None
     for k in range(5):
         p = _fit_predict_regressor(_forest(300, 5, 4, "sqrt"), df.filter(F.col("fold") != k), df.filter(F.col("fold") == k))
         preds = p if preds is None else preds.unionByName(p)
+    preds = reliable_checkpoint(preds)
     err = F.col(TARGET) - F.col("pred")
     per_fold = preds.groupBy("fold").agg(F.avg(err * err).alias("mse"))
     fold_stats = per_fold.agg(F.avg("mse").alias("mse_mean"), F.stddev_pop("mse").alias("mse_std")).first()
@@ -336,16 +352,24 @@ def forest_regression_cv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def regression_model_table(spark: SparkSession, base: str) -> DataFrame:
-    """Test MSE and R^2 of every regression method, one row per method."""
+    """Test MSE and R^2 of every regression method, one row per method, all
+    fitted on one prepared (checkpointed) table."""
+    df, _ = prepare(spark, base)
     rows = []
-    for name, job in [
-        ("ols", ols_regression), ("forest", forest_regression), ("forest_tuned", forest_regression_tuned),
-        ("gbt", gbt_regression), ("ridge", ridge_regression), ("lasso", lasso_regression),
-        ("elastic_net", elastic_net_regression),
+    linear = [
+        ("ols", lambda m: fit_ridge(m, 0.0)), ("ridge", lambda m: fit_ridge(m, 1.0)),
+        ("lasso", lambda m: fit_elastic_net(m, 0.1, 1.0)), ("elastic_net", lambda m: fit_elastic_net(m, 0.1, 0.5)),
+    ]
+    for name, fitter in linear:
+        r = _linear_fit(spark, df, fitter).first()
+        rows.append((name, float(r["mse"]), float(r["r2"])))
+    for name, est in [
+        ("forest", _forest(100, 30, 1, "all")), ("forest_tuned", _forest(100, 10, 4, "sqrt")),
+        ("gbt", _gbt_regressor()),
     ]:
-        r = job(spark, base).select("mse", "r2").first()
+        r = _regressor_eval(spark, df, est).first()
         rows.append((name, float(r["mse"]), float(r["r2"])))
-    cv = forest_regression_cv(spark, base).first()
+    cv = _forest_cv(spark, df).first()
     rows.append(("forest_cv", float(cv["mse_mean"]), float(cv["r2_oof"])))
     return spark.createDataFrame(rows, "method string, mse double, r2 double")
 
