@@ -84,3 +84,15 @@ def test_knn_k_sweep_matches_brute_force(spark, sf001):
     for k in acc:
         assert got[k][0] == pytest.approx(acc[k], abs=1e-12)
         assert got[k][1] == (k == best)
+
+
+def test_exact_knn_with_a_pile_of_identical_points(spark):
+    rng = np.random.default_rng(3)
+    pts = rng.normal(size=(200, 2))
+    pts[:60] = pts[0]  # a third of the rows at one point
+    ids = np.arange(200)[::-1].copy() * 2 + 5
+    rows = [(int(i), float(p[0]), float(p[1])) for i, p in zip(ids, pts)]
+    df = spark.createDataFrame(rows, "id bigint, a double, b double")
+    got = exact_knn(df, df, 3, ("a", "b"), ["a", "b"], "id", max_cell=8)
+    got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in got.collect()}
+    assert got == _brute(pts, ids, pts, ids, 3)
