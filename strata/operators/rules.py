@@ -32,6 +32,20 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
+def repeated_values(df: DataFrame, table: str, col: str) -> DataFrame:
+    """One row per non-null value of a UNIQUE column held by more than one
+    row; nulls never violate.  Counting is a partial aggregate before the
+    shuffle, so a value repeated in a third of all rows costs one row per
+    map task."""
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.filter(F.col("n_rows") > 1).select(
+        F.lit(f"{table}.{col}").alias("rule"),
+        F.lit("duplicate").alias("kind"),
+        F.col(col).cast("string").alias("key_value"),
+        F.col("n_rows"),
+    )
+
+
 def orphan_keys(child: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """One row per non-null child key value with no parent row."""
     values = child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from strata.operators.histogram import fixed_histogram, stacked_histogram
 from strata.operators.knn import exact_knn, majority_vote
 from strata.operators.linear import fit_elastic_net, fit_ridge, linear_prediction, moments
+from strata.operators.folds import stratified_folds
 from strata.operators.metrics import confusion_counts, per_class, regression_errors
 from strata.session import Tables, ensure_rdd_checkpoint_dir, new_run_dir, reliable_checkpoint
 
@@ -167,6 +168,30 @@ HOUSING_SPLIT_SQL = (
 )
 
 
+def housing_stratified_folds(spark: SparkSession, base: str, n_splits: int = 5) -> DataFrame:
+    """Stratified, unshuffled folds of the clean rows by ABOVE/BELOW label in
+    tract_id order: the fold layout a classifier's default five-fold
+    cross-validation uses (every fold holds each label in proportion)."""
+    df, _ = prepare(spark, base, checkpoint=False)
+    folds = stratified_folds(df.select("tract_id", "label"), "label", "tract_id", n_splits)
+    return folds.select("tract_id", "label", "fold")
+
+
+HOUSING_STRATIFIED_FOLDS_SQL = (
+    "WITH c AS (" + _CLEAN_SQL + "), m AS (SELECT round(avg(medv), 3) AS t FROM c),\n"
+    "l AS (SELECT tract_id, CASE WHEN medv >= t THEN 'ABOVE' ELSE 'BELOW' END AS label FROM c, m),\n"
+    "cls AS (SELECT label, count(*) AS n, min(tract_id) AS first FROM l GROUP BY label),\n"
+    "st AS (SELECT label, n, coalesce(sum(n) OVER (ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    " AS lo FROM cls),\n"
+    "al AS (SELECT label, f AS fold, CAST(floor((lo + n - 1 - f) / 5.0) - floor((lo - 1 - f) / 5.0) AS BIGINT) AS a"
+    " FROM st, range(5) r(f)),\n"
+    "ce AS (SELECT label, fold, sum(a) OVER (PARTITION BY label ORDER BY fold) AS e FROM al),\n"
+    "p AS (SELECT tract_id, label, row_number() OVER (PARTITION BY label ORDER BY tract_id) - 1 AS pos FROM l)\n"
+    "SELECT tract_id, label, CAST((SELECT count(*) FROM ce WHERE ce.label = p.label AND ce.fold < 4 AND ce.e <= p.pos)"
+    " AS INTEGER) AS fold FROM p"
+)
+
+
 def above_below_label(spark: SparkSession, base: str) -> DataFrame:
     """Each clean row labelled ABOVE/BELOW the rounded mean house value."""
     clean = clean_rows(Tables(spark, base).housing)

@@ -17,11 +17,12 @@ from strata.operators.rules import (
     duplicate_keys,
     not_null_violations,
     orphan_keys,
+    repeated_values,
     rule_counts,
     too_long,
     too_many_digits,
 )
-from strata.sources.declared import BUSINESS_RULES, FOREIGN_KEYS, LOAD_ORDER
+from strata.sources.declared import BUSINESS_RULES, FOREIGN_KEYS, LOAD_ORDER, UNIQUE_COLUMNS
 from strata.session import Tables
 
 
@@ -62,6 +63,21 @@ def _key_violation_sql() -> str:
 RI_KEY_VIOLATIONS_SQL = _key_violation_sql()
 
 
+def ri_unique_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated non-null values of the UNIQUE columns of the business tables
+    (the client's employer id), one row per repeated value with its row
+    count; nulls pass."""
+    t = Tables(spark, base)
+    return _union([repeated_values(getattr(t, table), table, col) for table, col in UNIQUE_COLUMNS])
+
+
+RI_UNIQUE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}.{col}' AS rule, 'duplicate' AS kind, CAST({col} AS VARCHAR) AS key_value, "
+    f"count(*) AS n_rows FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for table, col in UNIQUE_COLUMNS
+)
+
+
 def ri_check_violations(spark: SparkSession, base: str) -> DataFrame:
     """Rows breaking each declared CHECK and NOT NULL rule, one row per rule,
     zero counts included; each table is scanned once for all its rules."""

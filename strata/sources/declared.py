@@ -164,5 +164,11 @@ FOREIGN_KEYS = [
     ("ri_client", "cust_id", "ri_customer", "cust_id"),
 ]
 
+# UNIQUE rules on nullable columns, (table, column): a null passes and only
+# repeated non-null values break the rule.  The first version of the business
+# schema declared the client's employer id unique; the later version dropped
+# the rule (placeholder values repeat), so it is reported, never enforced.
+UNIQUE_COLUMNS = [("ri_client", "ein")]
+
 # Load order: parents before children.
 LOAD_ORDER = ["ri_customer", "employee", "riplan", "task", "cli_doc", "work_log", "ri_client"]

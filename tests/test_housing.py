@@ -8,6 +8,7 @@ CASES = [
     (h.housing_clean_profile, h.HOUSING_CLEAN_PROFILE_SQL),
     (h.housing_scaled_features, h.HOUSING_SCALED_FEATURES_SQL),
     (h.housing_split, h.HOUSING_SPLIT_SQL),
+    (h.housing_stratified_folds, h.HOUSING_STRATIFIED_FOLDS_SQL),
     (h.above_below_label, h.ABOVE_BELOW_LABEL_SQL),
     (h.medv_histogram, h.MEDV_HISTOGRAM_SQL),
     (h.medv_histogram_stacked, h.MEDV_HISTOGRAM_STACKED_SQL),

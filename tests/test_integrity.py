@@ -8,6 +8,7 @@ CASES = [
     (g.ri_check_violations, g.RI_CHECK_VIOLATIONS_SQL),
     (g.ri_length_violations, g.RI_LENGTH_VIOLATIONS_SQL),
     (g.ri_subtype_membership, g.RI_SUBTYPE_MEMBERSHIP_SQL),
+    (g.ri_unique_violations, g.RI_UNIQUE_VIOLATIONS_SQL),
 ]
 
 
@@ -35,3 +36,12 @@ def test_every_check_rule_present(spark, sf001):
                  "client_code_is_3", "notnull_work_log_hours_worked", "notnull_ri_client_ein"]:
         assert name in rules
     assert "notnull_task_total_hours" not in rules
+
+
+def test_unique_rule_lets_nulls_pass(spark):
+    from strata.operators.rules import repeated_values
+
+    rows = [("12-3456789",), ("TBD",), ("TBD",), (None,), (None,), ("98-7654321",)]
+    df = spark.createDataFrame(rows, "ein string")
+    got = [tuple(r) for r in repeated_values(df, "ri_client", "ein").collect()]
+    assert got == [("ri_client.ein", "duplicate", "TBD", 2)]
