@@ -1 +1 @@
-"""Column expressions: text rules, exact rounding, fixed-width bins."""
+"""Column expressions: text rules, exact rounding, fixed-width bins, run stamps."""

@@ -71,3 +71,12 @@ def test_profile_matches_counts(spark, any_dir):
         assert int(grp["non_null"].iloc[0]) == int(want.iloc[1])
     wl = prof[prof.table_name == "work_log"].sort_values("position")
     assert list(wl.data_type) == ["bigint", "string", "string", "timestamp_ntz", "decimal(3,1)", "string"]
+
+
+def test_run_stamp_is_one_instant_per_run(spark, sf001):
+    from strata.functions.stamp import with_run_stamp
+
+    report = with_run_stamp(b.hours_by_employee(spark, sf001))
+    assert report.columns[-2:] == ["run_at", "run_by"]
+    rows = report.select("run_at", "run_by").distinct().collect()
+    assert len(rows) == 1 and rows[0]["run_by"]
