@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -164,6 +165,14 @@ FOREIGN_KEYS = [
     ("ri_client", "cust_id", "ri_customer", "cust_id"),
 ]
 
+# Declared column defaults (DEFAULT 0.0 on task hours and logged hours).  A
+# default applies only where an input omits the column altogether, as an
+# insert that leaves the column out; an explicit null stays null.
+COLUMN_DEFAULTS: dict[str, dict[str, Decimal]] = {
+    "task": {"total_hours": Decimal("0.0")},
+    "work_log": {"hours_worked": Decimal("0.0")},
+}
+
 # UNIQUE rules on nullable columns, (table, column): a null passes and only
 # repeated non-null values break the rule.  The first version of the business
 # schema declared the client's employer id unique; the later version dropped
@@ -172,3 +181,26 @@ UNIQUE_COLUMNS = [("ri_client", "ein")]
 
 # Load order: parents before children.
 LOAD_ORDER = ["ri_customer", "employee", "riplan", "task", "cli_doc", "work_log", "ri_client"]
+
+
+def read_declared(spark, path: str, name: str):
+    """Read table ``name`` from ``path`` with its declared schema.
+
+    Columns the files carry are read with their declared types; a declared
+    column the files do not carry is filled with its declared default, or
+    null when it has none.  Only file footers are read to learn the columns.
+    """
+    declared = SCHEMAS[name]
+    present = set(spark.read.parquet(path).columns)
+    have = T.StructType([f for f in declared.fields if f.name in present])
+    df = spark.read.schema(have).parquet(path)
+    defaults = COLUMN_DEFAULTS.get(name, {})
+    cols = []
+    for f in declared.fields:
+        if f.name in present:
+            cols.append(F.col(f.name))
+        elif f.name in defaults:
+            cols.append(F.lit(defaults[f.name]).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

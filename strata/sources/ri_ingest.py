@@ -2,7 +2,8 @@
 
 For each table, parents before children:
 
-1. read with the declared schema;
+1. read with the declared schema, a column missing from the files taking
+   its declared default;
 2. collapse exact repeated rows to one distinct row with a copy count (a
    distributed aggregate, so a row repeated a million times costs one
    partial-aggregate row per partition, never one task holding the copies);
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.rules import too_long
 from strata.session import new_run_dir, table_path
-from strata.sources.declared import BUSINESS_RULES, FOREIGN_KEYS, LOAD_ORDER, SCHEMAS
+from strata.sources.declared import BUSINESS_RULES, FOREIGN_KEYS, LOAD_ORDER, read_declared
 
 COPIES = "__copies"
 REASONS = "__reasons"
@@ -83,7 +84,7 @@ def ingest_business_tables(spark: SparkSession, base: str, out_dir: str) -> Data
     summaries = []
     for name in LOAD_ORDER:
         cols = BUSINESS_RULES[name].columns
-        raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+        raw = read_declared(spark, table_path(base, name), name)
         checked_path = f"{out_dir}/checked/{name}"
         _flag(spark, name, raw, accepted_dir).write.mode("overwrite").parquet(checked_path)
         checked = spark.read.parquet(checked_path)

@@ -43,3 +43,37 @@ def test_ri_ingest_accepts_only_clean_rows(spark, any_dir):
     ).fetchall()
     for table, n in q:
         assert n == summary[table]["rows_quarantined"]
+
+
+def test_declared_default_only_for_an_omitted_column(spark):
+    from decimal import Decimal
+
+    from strata.session import new_run_dir
+    from strata.sources.declared import read_declared
+
+    folder = new_run_dir(spark, "declared-default-test")
+    # made-up task rows: the first file has no total_hours column at all,
+    # the second carries it with an explicit null
+    omitted = spark.createDataFrame([("1-1-1", 1)], "task_id string, plan_id bigint")
+    omitted.write.parquet(f"{folder}/omitted")
+    explicit = spark.createDataFrame([("2-1-1", 2, None)], "task_id string, plan_id bigint, total_hours decimal(6,1)")
+    explicit.write.parquet(f"{folder}/explicit")
+    a = read_declared(spark, f"{folder}/omitted", "task").collect()[0]
+    b = read_declared(spark, f"{folder}/explicit", "task").collect()[0]
+    assert a["total_hours"] == Decimal("0.0") and a["task_type"] is None
+    assert b["total_hours"] is None
+    assert read_declared(spark, f"{folder}/omitted", "task").columns == BUSINESS_RULES["task"].columns
+
+
+def test_strict_drop_and_rename(spark):
+    import pytest
+
+    from strata.operators.columns import drop_known, rename_known
+
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert drop_known(df, "v").columns == ["k"]
+    assert rename_known(df, {"v": "value"}).columns == ["k", "value"]
+    with pytest.raises(KeyError):
+        drop_known(df, "w")
+    with pytest.raises(KeyError):
+        rename_known(df, {"w": "x"})
