@@ -161,11 +161,18 @@ def _client_type_hours(t: Tables) -> DataFrame:
     )
 
 
+def _pair_hours(rows: DataFrame) -> DataFrame:
+    """Hours summed per (client name, task type) before a rollup or cube, so
+    the grouping-set expansion (2x or 4x rows) runs on the distinct pairs, not
+    on every task row, and the shuffle carries one partial sum per pair."""
+    return rows.groupBy("cust_dba_name", "task_type").agg(F.sum("hours").alias("hours"))
+
+
 def hours_rollup_client_type(spark: SparkSession, base: str) -> DataFrame:
     """Hours per (client name, task type) plus a subtotal row per client name
     (``GROUP BY name, ROLLUP(type)``); ``is_subtotal`` tells a subtotal from a
     stored null task type."""
-    rows = _client_type_hours(Tables(spark, base))
+    rows = _pair_hours(_client_type_hours(Tables(spark, base)))
     out = rows.groupingSets(
         [["cust_dba_name", "task_type"], ["cust_dba_name"]], "cust_dba_name", "task_type"
     ).agg(
@@ -190,7 +197,7 @@ def hours_cube_client_type(spark: SparkSession, base: str) -> DataFrame:
     """Hours by client name and task type with totals on each side and a grand
     total (``CUBE``).  ``level`` is the grouping id: 0 both keys, 1 name only,
     2 type only, 3 grand total."""
-    rows = _client_type_hours(Tables(spark, base))
+    rows = _pair_hours(_client_type_hours(Tables(spark, base)))
     out = rows.cube("cust_dba_name", "task_type").agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("hours").cast("decimal(13,1)").alias("hours"),
