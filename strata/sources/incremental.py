@@ -5,16 +5,22 @@ earlier in the batch, rows being equal when every column is equal (nulls
 equal to nulls).  Loading the same batch again therefore appends nothing,
 which makes a rerun after a stop safe.  The batch's exact repeats collapse
 in a distributed ``dropDuplicates`` (partial aggregation first, so a row
-repeated many times never lands whole in one task) and the stored rows are
-removed with a null-safe ``left_anti`` join, planned as a hash or sort-merge
-join on all columns.
+repeated many times never lands whole in one task).
+
+The stored table grows without bound, so it is never shuffled whole: each
+row is reduced to a 64-bit hash of all its columns and only the distinct
+stored hashes are shuffled.  A batch row whose hash is not stored is new.
+Only the rows whose hash is stored (reruns and the rare collision) are
+compared column by column, null-safe, with the stored rows of those hashes.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -23,13 +29,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """64-bit hash of all columns; ``x + 0.0`` makes -0.0 and 0.0, which
+    compare equal, hash alike."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        parts.append(c + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c)
+    return F.xxhash64(*parts)
+
+
 def new_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Distinct rows of ``batch`` not present in ``stored``."""
     distinct = batch.dropDuplicates()
     if stored is None:
         return distinct
-    cond = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(stored[c]) for c in batch.columns])
-    return distinct.join(stored, cond, "left_anti")
+    cols = batch.columns
+    keyed = distinct.withColumn("__h", _row_hash(distinct))
+    stored = stored.select(*cols)
+    stored_hashes = stored.select(_row_hash(stored).alias("__h")).distinct().withColumn("__seen", F.lit(True))
+    flagged = keyed.join(stored_hashes, "__h", "left")
+    unseen = flagged.filter(F.col("__seen").isNull()).drop("__seen")
+    seen = flagged.filter(F.col("__seen")).drop("__seen")
+    same_hash = stored.withColumn("__h", _row_hash(stored)).join(seen.select("__h"), "__h", "left_semi")
+    s = same_hash.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.col("__h").alias("__s_h"))
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in cols], F.col("__h") == F.col("__s_h"))
+    truly_new = seen.join(s, cond, "left_anti")
+    return unseen.unionByName(truly_new).drop("__h")
 
 
 def append_new_rows(batch: DataFrame, table_path: str) -> None:

@@ -77,3 +77,18 @@ def test_strict_drop_and_rename(spark):
         drop_known(df, "w")
     with pytest.raises(KeyError):
         rename_known(df, {"w": "x"})
+
+
+def test_new_rows_skips_stored_and_repeated_rows(spark):
+    from strata.sources.incremental import new_rows
+
+    schema = "id bigint, note string, x double"
+    stored = spark.createDataFrame([(1, "a", 0.0), (2, None, 1.5), (3, "c", None)], schema)
+    batch = spark.createDataFrame(
+        [(1, "a", -0.0), (2, None, 1.5), (2, None, 1.5), (3, "c", 2.0), (4, None, None), (4, None, None)],
+        schema,
+    )
+    got = sorted(tuple(r) for r in new_rows(batch, stored).collect())
+    assert got == [(3, "c", 2.0), (4, None, None)]
+    assert new_rows(stored, stored).count() == 0
+    assert sorted(tuple(r) for r in new_rows(batch, None).collect()) == sorted(set(batch.collect()))
