@@ -96,3 +96,16 @@ def test_exact_knn_with_a_pile_of_identical_points(spark):
     got = exact_knn(df, df, 3, ("a", "b"), ["a", "b"], "id", max_cell=8)
     got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in got.collect()}
     assert got == _brute(pts, ids, pts, ids, 3)
+
+
+def test_exact_knn_with_a_tight_cluster_and_far_points(spark):
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(240, 2))
+    pts[:90] = pts[0] + rng.normal(scale=1e-4, size=(90, 2))  # a dense cluster of distinct points
+    pts[200:210] *= 40  # far, isolated points
+    ids = np.arange(240) + 100
+    rows = [(int(i), float(p[0]), float(p[1])) for i, p in zip(ids, pts)]
+    df = spark.createDataFrame(rows, "id bigint, a double, b double")
+    got = exact_knn(df, df, 4, ("a", "b"), ["a", "b"], "id", max_cell=8)
+    got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in got.collect()}
+    assert got == _brute(pts, ids, pts, ids, 4)
