@@ -109,3 +109,16 @@ def test_exact_knn_with_a_tight_cluster_and_far_points(spark):
     got = exact_knn(df, df, 4, ("a", "b"), ["a", "b"], "id", max_cell=8)
     got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in got.collect()}
     assert got == _brute(pts, ids, pts, ids, 4)
+
+
+def test_exact_knn_queries_outside_the_candidate_extent(spark):
+    rng = np.random.default_rng(9)
+    cand = rng.normal(size=(150, 2))
+    qs = np.vstack([rng.normal(size=(20, 2)), rng.normal(size=(10, 2)) * 0.1 + [30.0, -25.0]])
+    cid = np.arange(150) + 1
+    qid = np.arange(30) + 1000
+    cdf = spark.createDataFrame([(int(i), float(p[0]), float(p[1])) for i, p in zip(cid, cand)], "id bigint, a double, b double")
+    qdf = spark.createDataFrame([(int(i), float(p[0]), float(p[1])) for i, p in zip(qid, qs)], "id bigint, a double, b double")
+    got = exact_knn(qdf, cdf, 3, ("a", "b"), ["a", "b"], "id", max_cell=16)
+    got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in got.collect()}
+    assert got == _brute(qs, qid, cand, cid, 3)
