@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, line_dedup, near_dedup, packing, quality_classifier, quality_rules
+from strata.llm import (
+    decontamination,
+    html_extraction,
+    line_dedup,
+    near_dedup,
+    ngram_model,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+)
 from strata.session import read_table
 
 
@@ -50,3 +60,29 @@ def recurring_line_removal(spark: SparkSession, base: str) -> DataFrame:
     """Every document without template lines that recur across documents."""
     cleaned = line_dedup.drop_recurring_lines(read_table(spark, base, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def repeated_string_removal(spark: SparkSession, base: str) -> DataFrame:
+    """What removing repeated 50-byte strings leaves of every document."""
+    cleaned = substring_dedup.remove_repeated_strings(read_table(spark, base, "documents"), length=50)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("bigint").alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Article text of every page."""
+    return html_extraction.main_texts(read_table(spark, base, "pages"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document; one fold is not learnt from."""
+    documents = read_table(spark, base, "documents")
+    model = ngram_model.fit_bigram_model(documents.where(id_fold() != 1))
+    scores = ngram_model.score_texts(documents, model)
+    return scores.select("doc_id", (id_fold() == 1).alias("held_out"), *scores.columns[1:])
