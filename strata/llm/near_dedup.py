@@ -6,12 +6,11 @@ keep their order in the value, and from round ``COORDINATES`` on whole rounds
 go to one bin after the other, so every bin is filled however small the set.
 Two sketches agree in a coordinate with the sets' Jaccard similarity.
 
-Sketches are cut into bands; documents sharing a band are candidates.  Equal
-sets are one candidate, however often they occur.  Candidates are checked
-against the smallest member of their bucket on their full sets, and linked
-documents are merged.  Members of one bucket that are still in different
-components are then compared by sketch, block by block, and checked on their
-full sets where the sketches leave the link possible.
+Sketches are cut into bands; documents sharing a band are candidates, and
+candidates of candidates make a cluster.  Equal sets are one candidate, however
+often they occur.  A cluster's documents are compared in blocks of bounded size:
+pairs whose sketches leave a link possible are checked on their full sets, and
+pairs that other links have joined already need no check.
 """
 
 from __future__ import annotations
@@ -25,16 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.key_filter import key_filter, may_contain
 from strata.llm.staging import staged
 from strata.llm.words import mixed, shingle_sets, text_slices
 
 COORDINATES, BAND_ROWS = 128, 4
 BANDS = COORDINATES // BAND_ROWS
-#: Members of a hot bucket that one task compares with its pivot.
-MEMBERS_PER_TASK = 4096
+#: Documents of a cluster in one block; a task compares two blocks.
+BLOCK_DOCUMENTS = 2048
 
-_SKETCHED = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, sketch binary"
-_COMPARED = "pivot bigint, member bigint"
+_SKETCHED = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
+_SETS = "doc_id bigint, sketch binary, shingles binary"
 
 
 def similarity_sketch(elements: np.ndarray, bounds: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -76,23 +76,24 @@ def _sketches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                 pa.array(counts, pa.int64()),
                 pa.array([k.tobytes() for k in keys], pa.binary()),
                 pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
-                pa.array([s.tobytes() for s in mixed(sketch).astype(np.uint16)], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "set_key", "bands", "sketch"],
+            names=["doc_id", "n_shingles", "set_key", "bands"],
         )
 
 
-def _shingles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Replace the text by its shingle set, six bytes an element."""
-    for batch in text_slices(batches, "text"):
-        elements, bounds = shingle_sets(batch.column("text"), size)
-        packed = np.ascontiguousarray(elements.view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
-        sets = [packed[6 * a : 6 * b] for a, b in zip(bounds[:-1], bounds[1:])]
-        kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in kept), pa.array(sets, pa.binary())],
-            names=[*(batch.schema.names[i] for i in kept), "shingles"],
-        )
+def _sets(batches: Iterable[pa.RecordBatch], size: int, candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sketch and shingle set, six bytes an element, of every candidate."""
+    for batch in batches:
+        chosen = batch.filter(pa.array(may_contain(candidates, batch.column("doc_id").to_numpy())))
+        for part in text_slices([chosen], "text"):
+            elements, bounds = shingle_sets(part.column("text"), size)
+            sketches = mixed(similarity_sketch(elements, bounds)).astype(np.uint16)
+            packed = np.ascontiguousarray(elements.view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+            sets = [packed[6 * a : 6 * b] for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([s.tobytes() for s in sketches], pa.binary()), pa.array(sets, pa.binary())],
+                names=["doc_id", "sketch", "shingles"],
+            )
 
 
 def _unpacked(shingles: bytes) -> np.ndarray:
@@ -101,71 +102,38 @@ def _unpacked(shingles: bytes) -> np.ndarray:
     return out.view(np.uint64).reshape(-1)
 
 
-def _compared(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows come grouped by pivot and part, the pivot's own set first, so one
-    set is held at a time."""
-    group, base = None, np.empty(0, np.uint64)
-    for batch in batches:
-        pivots, members = [], []
-        columns = (batch.column(name).to_pylist() for name in ("pivot", "part", "doc_id", "shingles"))
-        for pivot, part, doc, packed in zip(*columns):
-            own = _unpacked(packed)
-            if (pivot, part) != group:
-                group, base = (pivot, part), own
-                continue
-            at = np.searchsorted(base, own)
-            shared = int((base[np.minimum(at, len(base) - 1)] == own).sum()) if len(base) else 0
-            if shared and 100 * shared >= percent * (len(base) + len(own) - shared):
-                pivots.append(pivot)
-                members.append(doc)
-        yield pa.RecordBatch.from_arrays([pa.array(pivots, pa.int64()), pa.array(members, pa.int64())], names=["pivot", "member"])
-
-
-def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs (pivot, member) whose full shingle sets are similar.
-
-    Each set travels to its pivots once; a pivot with many members is copied
-    to several tasks.
-    """
-    parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
-    part = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")
-    routes = staged(
-        pairs.join(parts, "pivot")
-        .select("pivot", part.alias("part"), F.lit(1).alias("place"), F.col("member").alias("doc_id"))
-        .unionByName(
-            parts.select(
-                "pivot",
-                F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))).alias("part"),
-                F.lit(0).alias("place"),
-                F.col("pivot").alias("doc_id"),
-            )
-        ),
-        "near-dedup",
-    )
-    sets = documents.join(routes, "doc_id").select("pivot", "part", "place", "doc_id", "text")
-    sets = sets.mapInArrow(
-        lambda batches: _shingles(batches, size), "pivot bigint, part int, place int, doc_id bigint, shingles binary"
-    )
-    return (
-        sets.repartition("pivot", "part")
-        .sortWithinPartitions("pivot", "part", "place", "doc_id")
-        .mapInArrow(lambda batches: _compared(batches, percent), _COMPARED)
-    )
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    small, large = (a, b) if len(a) <= len(b) else (b, a)
+    if 100 * len(small) < percent * len(large):
+        return False
+    shared = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _possible(key: tuple, table: pa.Table, least: float) -> pa.Table:
-    """Pairs of one block whose sketches leave a link possible: each open
-    member against the block's members of other components."""
-    ids, components, opened = (table.column(n).to_numpy() for n in ("doc_id", "component", "open"))
+def _links(table: pa.Table, percent: int, least: float) -> pa.Table:
+    """Links that join a block's documents into groups, no more than needed.
+
+    Each document is compared with the ones before it, the likeliest first; a
+    group it has joined is not looked at again.
+    """
+    table = table.sort_by("doc_id")
+    ids, packed = table.column("doc_id").to_numpy(), table.column("shingles").to_pylist()
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(ids), -1)
-    pivots, members = [], []
-    for i in np.flatnonzero(opened):
-        alike = (sketches == sketches[i]).mean(axis=1) >= least
-        found = ids[alike & (components != components[i]) & (~opened | (ids > ids[i]))]
-        pivots.append(np.full(len(found), ids[i]))
-        members.append(found)
-    join = lambda x: np.concatenate(x) if x else np.empty(0, np.int64)
-    return pa.table({"pivot": pa.array(join(pivots), pa.int64()), "member": pa.array(join(members), pa.int64())})
+    group, links = np.arange(len(ids)), []
+    for i in range(1, len(ids)):
+        alike = (sketches[:i] == sketches[i]).mean(axis=1)
+        near = np.flatnonzero(alike >= least)
+        near, own = near[np.argsort(-alike[near], kind="stable")], _unpacked(packed[i])
+        while len(near):
+            j = near[0]
+            if _similar(own, _unpacked(packed[j]), percent):
+                links.append((ids[i], ids[j]))
+                group[group == group[i]] = group[j]
+                near = near[group[near] != group[j]]
+            else:
+                near = near[1:]
+    u, v = zip(*links) if links else ((), ())
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,16 +163,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     buckets = banded.groupBy("band", "bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
     shared = staged(banded.join(buckets.where("members > 1"), ["band", "bucket"]), "near-dedup")
 
-    common = shared.where("doc_id != pivot").groupBy("doc_id", "pivot").agg(F.count("*").alias("n"))
-    nearest = common.groupBy("doc_id").agg(F.max(F.struct("n", -F.col("pivot"))).alias("best"))
-    stars = nearest.select((-F.col("best")[F.lit("col2")]).alias("pivot"), F.col("doc_id").alias("member"))
-    links = staged(confirmed(stars, documents, shingle_words, percent), "near-dedup")
-
-    components = connected_components(links.select(F.col("member").alias("u"), F.col("pivot").alias("v")))
-    rest = _across_components(shared, components, sketched, percent)
-    more = staged(confirmed(rest, documents, shingle_words, percent), "near-dedup")
+    clusters = staged(
+        connected_components(shared.select(F.col("doc_id").alias("u"), F.col("pivot").alias("v")).distinct()), "near-dedup"
+    )
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = members.unionByName(clusters.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct())
+    links = _cluster_links(documents, members, shingle_words, percent)
 
-    edges = links.unionByName(more).select(F.col("member").alias("u"), F.col("pivot").alias("v")).unionByName(copies)
+    edges = staged(links, "near-dedup").unionByName(copies)
     groups = connected_components(edges)
     component = F.coalesce("component", "doc_id")
     return sketched.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -212,27 +178,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
-def _across_components(shared: DataFrame, components: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """Pairs in a common bucket that no link joins yet, as far as their
-    sketches allow a similarity of ``percent``.
+def _cluster_links(documents: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (u, v) that make the groups within each cluster.
 
-    Members outside the component of the bucket's smallest one are open; they
-    go to every block of the bucket, the others to one.
+    Only candidates' sets are sent, and each goes to as many tasks as its
+    cluster has blocks.
     """
-    component = F.coalesce("component", "doc_id").alias("component")
-    placed = shared.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "bucket", "doc_id", "pivot", "members", component
-    )
-    own = components.select(F.col("node").alias("pivot"), F.col("component").alias("first"))
-    placed = placed.join(own, "pivot", "left").withColumn("open", F.col("component") != F.coalesce("first", "pivot"))
-    unsettled = placed.where("open").select("band", "bucket").distinct()
-    placed = placed.join(unsettled, ["band", "bucket"])
-    blocks = F.ceil(F.col("members") / MEMBERS_PER_TASK).cast("int")
-    block = F.when(F.col("open"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-    )
-    rows = placed.select("band", "bucket", F.explode(block).alias("block"), "doc_id", "component", "open")
-    rows = staged(rows, "near-dedup").join(sketched.select("doc_id", "sketch"), "doc_id")
+    candidates = key_filter(members, F.col("doc_id"))
+    sets = documents.mapInArrow(lambda b: _sets(b, shingle_words, candidates.value), _SETS)
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("a"), F.greatest(own, k).alias("b")))
+    placed = staged(members.join(sizes, "cluster").select("doc_id", "cluster", F.inline(pairs)), "near-dedup")
     p = percent / 100
     least = p - 5 * math.sqrt(p * (1 - p) / COORDINATES)
-    return rows.groupBy("band", "bucket", "block").applyInArrow(lambda k, t: _possible(k, t, least), _COMPARED).distinct()
+    compared = placed.join(sets, "doc_id").groupBy("cluster", "a", "b")
+    return compared.applyInArrow(lambda table: _links(table, percent, least), "u bigint, v bigint")

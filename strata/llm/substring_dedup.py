@@ -25,15 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.key_filter import key_filter, may_contain
 from strata.llm.staging import staged
 from strata.llm.words import _CODES, _powers, flat_bytes, mixed, text_slices
 
 SEED = 16
 #: Text bytes whose samples make one shard, and samples a task sorts before it sends them on.
-SHARD_BYTES, COMBINED_SAMPLES = 16_000_000, 1_000_000
-#: Bits of the filter that tells which samples lie at an edge.  It has one size
-#: for any corpus; where it fills up, samples are sorted by their bytes in vain.
-FILTER_BITS = 2**28
+SHARD_BYTES, COMBINED_SAMPLES = 12_000_000, 1_000_000
+#: Text bytes sampled at a time, and samples whose bytes are compared at a time.
+SLICE_BYTES, COMPARED_SAMPLES = 1_000_000, 20_000
 _HIGH = np.uint64(2**64 - 2**24)
 
 _SHARDED = "shard int, seeds binary, reach binary, owners binary, owner_at binary, places binary, bytes binary"
@@ -134,7 +134,7 @@ def _sampled(batches: Iterable[pa.RecordBatch], length: int, bits: int) -> Itera
             row = [[int(seeds[0]) % 2**bits], [None], [None], [_planes(documents[repeats])], [None], [_planes(places[repeats].astype(np.uint32))], [None]]
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, _SHARDED_ARROW)], schema=_SHARDED_ARROW)
 
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         samples = Samples(batch.column("text"), length)
         if len(samples.at):
             held.append((samples.seeds, samples.reach, batch.column("doc_id").to_numpy()[samples.text], samples.at - samples.origin))
@@ -192,13 +192,12 @@ def _compared(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 def _edges(batches: Iterable[pa.RecordBatch], length: int, bits: int, filled: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Samples at an edge with the bytes within their reach."""
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         samples = Samples(batch.column("text"), length)
         if not len(samples.at):
             continue
         documents, places = batch.column("doc_id").to_numpy()[samples.text], samples.at - samples.origin
-        bit = _edge_keys(documents, places) % np.uint64(FILTER_BITS)
-        chosen = np.flatnonzero((filled[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+        chosen = np.flatnonzero(may_contain(filled, _edge_keys(documents, places)))
         chosen = chosen[np.argsort(samples.seeds[chosen], kind="stable")]
         before = (samples.at - samples.start)[chosen].astype(np.uint64) << np.uint64(40) | (samples.stop - samples.at)[chosen].astype(np.uint64) << np.uint64(24)
         yield from _sharded(bits, samples.seeds[chosen], before, documents[chosen], places[chosen], samples.strings(chosen))
@@ -206,42 +205,39 @@ def _edges(batches: Iterable[pa.RecordBatch], length: int, bits: int, filled: np
 
 def _edge_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Strings of ``length`` around each seed that a smaller document has."""
-    up, down = _powers(2 * length)
     for rows in _by_shard(batches):
-        _, reach, documents, places = _joined(rows)
-        before, after = (reach >> np.uint64(40)).astype(np.int64), ((reach >> np.uint64(24)) & np.uint64(0xFFFF)).astype(np.int64)
-        strings = np.frombuffer(b"".join(rows["bytes"]), np.uint8).reshape(len(places), -1)
-        sums = np.zeros((len(places), strings.shape[1] + 1), np.uint64)
-        np.cumsum(_CODES[strings] * up[: strings.shape[1]], axis=1, out=sums[:, 1:])
-        lead = length - SEED
-        offsets = np.arange(lead + 1)
-        hashes = mixed((sums[:, length:] - sums[:, : lead + 1]) * down[: lead + 1])
-        inside = (offsets >= lead - before[:, None]) & (offsets + length <= lead + after[:, None])
-        row, offset = np.nonzero(inside)
-        keys = hashes[row, offset]
-        order = np.argsort(keys)
-        new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.empty(0, np.int64)
-        if not len(new):
-            continue
-        owner = documents[row[order]]
-        repeated = owner > np.repeat(np.minimum.reduceat(owner, new), np.diff(np.append(new, len(owner))))
-        hit = np.zeros(inside.shape, bool)
-        hit[row[order][repeated], offset[order][repeated]] = True
-        found = np.flatnonzero(hit.any(axis=1))
-        start = places[found] - lead + hit[found].argmax(axis=1)
-        stop = places[found] - lead + lead - hit[found, ::-1].argmax(axis=1) + length
-        yield _spans(documents[found], start, stop)
-
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit set for every key, at most FILTER_BITS / 64 rows for the driver."""
-    bit = F.pmod(F.col("edge"), F.lit(FILTER_BITS))
-    words = keys.groupBy(F.shiftright(bit, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(edge, 64L) AS int))")).alias("bits")
-    )
-    found, filled = words.toArrow(), np.zeros(FILTER_BITS // 64, np.uint64)
-    filled[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return filled
+        seeds, reach, documents, places = _joined(rows)
+        strings = np.frombuffer(b"".join(rows.pop("bytes")), np.uint8).reshape(len(places), -1)
+        order = np.argsort(seeds, kind="stable")
+        groups = np.flatnonzero(np.append(True, seeds[order][1:] != seeds[order][:-1]))
+        cuts = np.unique(groups[np.searchsorted(groups, np.arange(0, len(order), COMPARED_SAMPLES), "right") - 1])
+        for a, b in zip(cuts, np.append(cuts[1:], len(order))):
+            own = order[a:b]
+            yield _repeated_near(documents[own], places[own], reach[own], strings[own], length)
+
+
+def _repeated_near(documents, places, reach, strings, length: int) -> pa.RecordBatch:
+    """Of samples with all others of their seeds, the strings that a smaller
+    document has.  ``reach`` holds how far the text goes before and after."""
+    up, down = _powers(2 * length)
+    before, after = (reach >> np.uint64(40)).astype(np.int64), ((reach >> np.uint64(24)) & np.uint64(0xFFFF)).astype(np.int64)
+    sums = np.zeros((len(places), strings.shape[1] + 1), np.uint64)
+    np.cumsum(_CODES[strings] * up[: strings.shape[1]], axis=1, out=sums[:, 1:])
+    lead = length - SEED
+    offsets = np.arange(lead + 1)
+    hashes = mixed((sums[:, length:] - sums[:, : lead + 1]) * down[: lead + 1])
+    inside = (offsets >= lead - before[:, None]) & (offsets + length <= lead + after[:, None])
+    row, offset = np.nonzero(inside)
+    keys = hashes[row, offset]
+    order = np.argsort(keys)
+    new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    owner = documents[row[order]]
+    repeated = owner > np.repeat(np.minimum.reduceat(owner, new), np.diff(np.append(new, len(owner))))
+    hit = np.zeros(inside.shape, bool)
+    hit[row[order][repeated], offset[order][repeated]] = True
+    found = np.flatnonzero(hit.any(axis=1))
+    start = places[found] - lead + hit[found].argmax(axis=1)
+    return _spans(documents[found], start, places[found] - hit[found, ::-1].argmax(axis=1) + length)
 
 
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -253,7 +249,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     sharded = lambda rows: rows.repartition("shard").sortWithinPartitions("shard")
     sampled = sharded(documents.mapInArrow(lambda b: _sampled(b, length, bits), _SHARDED))
     compared = staged(sampled.mapInArrow(lambda b: _compared(b, length), _SPANS), "substring-dedup")
-    filled = documents.sparkSession.sparkContext.broadcast(_filter(compared.where("edge IS NOT NULL")))
+    filled = key_filter(compared.where("edge IS NOT NULL"), F.col("edge"))
     edges = sharded(documents.mapInArrow(lambda b: _edges(b, length, bits, filled.value), _SHARDED))
     return compared.where("edge IS NULL").unionByName(edges.mapInArrow(lambda b: _edge_repeats(b, length), _SPANS)).drop("edge")
 
@@ -277,6 +273,12 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "n_bytes", "starts", "stops", "kept"])
 
 
+def _passing(batches: Iterable[pa.RecordBatch], filled: np.ndarray, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """Documents that may have spans, or those that surely have none."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_contain(filled, batch.column("doc_id").to_numpy()) == wanted))
+
+
 def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame:
     """Each document without the bytes that lie in a string of ``length`` bytes
     which also starts in a document with a smaller doc_id.
@@ -287,5 +289,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     stops) and the remaining bytes (kept), which may end within a character.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = repeated_spans(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_removed, _REMOVED)
+    spans = staged(repeated_spans(documents, length), "substring-dedup")
+    touched = key_filter(spans, F.col("doc_id"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    with_spans = documents.mapInArrow(lambda b: _passing(b, touched.value, True), documents.schema).join(spans, "doc_id", "left")
+    others = documents.mapInArrow(lambda b: _passing(b, touched.value, False), documents.schema)
+    rows = with_spans.select("doc_id", "text", "spans").unionByName(others, allowMissingColumns=True)
+    return rows.mapInArrow(_removed, _REMOVED)
