@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 MAX_CLASSES = 10_000
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 10_000
-BROADCAST_OFFSETS = 1_000_000
 
 
 def class_allocation(class_sizes: list[int], n_splits: int) -> list[list[int]]:
@@ -63,7 +61,7 @@ def stratified_folds(df: DataFrame, label: str, key: str, n_splits: int = 5, fol
     total = sum(r["n"] for r in classes)
     alloc = class_allocation([r["n"] for r in classes], n_splits)
 
-    buckets = min(MAX_BUCKETS, max(1, total // ROWS_PER_BUCKET))
+    buckets = max(1, total // ROWS_PER_BUCKET)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, min(0.001, 0.1 / buckets)))) if probs else []
     splits = [float("-inf")] + [float(c) for c in cuts if c is not None] + [float("inf")]
@@ -81,9 +79,6 @@ def stratified_folds(df: DataFrame, label: str, key: str, n_splits: int = 5, fol
         F.col(label).alias("__olabel"), F.col("__bucket").alias("__obucket"),
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
     )
-    # One offset row per (class, bucket): broadcast only below a proven bound.
-    if len(classes) * buckets <= BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     on = F.col(label).eqNullSafe(F.col("__olabel")) & (F.col("__bucket") == F.col("__obucket"))
     placed = numbered.join(offsets, on).drop("__olabel", "__obucket")
     position = F.col("__offset") + F.col("__local")

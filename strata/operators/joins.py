@@ -36,7 +36,8 @@ def null_safe_join(
     na_matches: str = "na",
 ) -> DataFrame:
     """Join like dplyr's ``*_join``: keys null-safe (unless ``na_matches`` is
-    'never'), left key names kept, shared non-key names suffixed."""
+    'never'), left key names kept, shared non-key names suffixed.  A right
+    column named like a left key is suffixed too, so no name occurs twice."""
     pairs = _pairs(on)
     lkeys = [a for a, _ in pairs]
     rkeys = [b for _, b in pairs]
@@ -69,7 +70,7 @@ def null_safe_join(
     for c in right.columns:
         if c in rkeys:
             continue
-        name = c + suffixes[1] if c in shared else c
+        name = c + suffixes[1] if c in shared or c in left.columns else c
         out.append(F.col(f"__r.`{c}`").alias(name))
     return joined.select(*out)
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def regression_errors(df: DataFrame, actual: str, predicted: str) -> tuple[float, float]:
-    """(mean squared error, R^2 around the mean of ``actual``) in one pass."""
+def regression_errors(df: DataFrame, actual: str, predicted: str) -> tuple[float | None, float | None]:
+    """(mean squared error, R^2 around the mean of ``actual``) in one pass;
+    both null without rows."""
     err = F.col(actual) - F.col(predicted)
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -22,6 +23,8 @@ def regression_errors(df: DataFrame, actual: str, predicted: str) -> tuple[float
         F.var_pop(actual).alias("vy"),
     ).first()
     n = row["n"]
+    if not n:
+        return None, None
     mse = row["sse"] / n
     sst = row["vy"] * n
     r2 = 1.0 - row["sse"] / sst if sst else float("nan")
@@ -77,7 +80,7 @@ def per_class(cells: DataFrame, zero_division: float | None = 0.0) -> DataFrame:
     out = out.withColumn("precision", p).withColumn("recall", r)
     f = div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     f = F.when(F.col("precision").isNull() | F.col("recall").isNull(), F.lit(zero_division).cast("double")).otherwise(f)
-    total = F.sum("support").over(Window.partitionBy())
+    total = F.nullif(F.sum("support").over(Window.partitionBy()), F.lit(0))
     acc = F.sum("tp").over(Window.partitionBy()) / total
     return out.select(
         F.col("c").alias("class_label"), "precision", "recall", f.alias("f1"),
@@ -91,9 +94,9 @@ def classification_report(cells: DataFrame) -> DataFrame:
     rows = per_class(cells, 0.0).withColumn("class_label", F.col("class_label").cast("string"))
     summary = rows.agg(
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"),
+        (F.sum(F.col("precision") * F.col("support")) / F.nullif(F.sum("support"), F.lit(0))).alias("wp"),
+        (F.sum(F.col("recall") * F.col("support")) / F.nullif(F.sum("support"), F.lit(0))).alias("wr"),
+        (F.sum(F.col("f1") * F.col("support")) / F.nullif(F.sum("support"), F.lit(0))).alias("wf"),
         F.sum("support").alias("n"), F.first("accuracy").alias("acc"),
     )
     def entry(name: str, p: str, r: str, f: str):

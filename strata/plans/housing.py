@@ -22,6 +22,8 @@ fixed seeds.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -54,7 +56,8 @@ ABOVE, BELOW = "ABOVE", "BELOW"
 
 def clean_rows(housing: DataFrame) -> DataFrame:
     """Rows with no null in any of the 15 columns."""
-    return housing.select(*ALL_COLUMNS).dropna(how="any")
+    present = reduce(and_, (F.col(c).isNotNull() for c in ALL_COLUMNS))
+    return housing.select(*ALL_COLUMNS).filter(present)
 
 
 def clean_stats(clean: DataFrame) -> dict:

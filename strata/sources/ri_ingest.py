@@ -98,15 +98,9 @@ def ingest_business_tables(spark: SparkSession, base: str, out_dir: str) -> Data
         )
         (
             rejected.unionByName(extra)
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col(REASONS).alias("rules"),
-                "n_rows",
-                F.to_json(F.struct(*cols)).alias("row"),
-            )
-            .write.mode("append")
-            .partitionBy("table_name")
-            .parquet(f"{out_dir}/quarantine")
+            .select(F.col(REASONS).alias("rules"), "n_rows", F.to_json(F.struct(*cols)).alias("row"))
+            .write.mode("overwrite")
+            .parquet(f"{out_dir}/quarantine/table_name={name}")
         )
 
         counts = checked.agg(

@@ -6,6 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the library from here.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")])
+
+
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 

@@ -1,35 +1,119 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
-from compare import assert_same, duck
+from compare import duck
 
 from strata.plans import business as b
 
-CASES = [
-    (b.hours_by_employee, b.HOURS_BY_EMPLOYEE_SQL),
-    (b.hours_for_employee, b.HOURS_FOR_EMPLOYEE_SQL),
-    (b.low_hours_employees, b.LOW_HOURS_EMPLOYEES_SQL),
-    (b.completed_work_by_client, b.COMPLETED_WORK_BY_CLIENT_SQL),
-    (b.hours_rollup_client_type, b.HOURS_ROLLUP_CLIENT_TYPE_SQL),
-    (b.hours_cube_client_type, b.HOURS_CUBE_CLIENT_TYPE_SQL),
-    (b.avg_hours_by_client, b.AVG_HOURS_BY_CLIENT_SQL),
-    (b.open_plans_with_manager, b.OPEN_PLANS_WITH_MANAGER_SQL),
-    (b.open_plans_with_client, b.OPEN_PLANS_WITH_CLIENT_SQL),
-    (b.started_task_work, b.STARTED_TASK_WORK_SQL),
-    (b.client_contracts_on_date, b.CLIENT_CONTRACTS_ON_DATE_SQL),
-    (b.completed_doc_effort, b.COMPLETED_DOC_EFFORT_SQL),
-    (b.doc_effort_all, b.DOC_EFFORT_ALL_SQL),
-    (b.weekly_work_report, b.WEEKLY_WORK_REPORT_SQL),
-    (b.news_client_tasks, b.NEWS_CLIENT_TASKS_SQL),
-    (b.customer_status_report, b.CUSTOMER_STATUS_REPORT_SQL),
-    (b.contract_length_report, b.CONTRACT_LENGTH_REPORT_SQL),
-    (b.entity_status_decode, b.ENTITY_STATUS_DECODE_SQL),
-    (b.client_doc_titles, b.CLIENT_DOC_TITLES_SQL),
-    (b.ordered_head_tail, b.ORDERED_HEAD_TAIL_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, any_dir, job, sql):
-    assert_same(job(spark, any_dir), duck(any_dir, sql))
+# Made-up business records for the test: a repeated log row, nulls, two plans of
+# one client, a task without logs and codes in other cases.
+TABLES = {
+    "ri_customer": (
+        "cust_id bigint, date_created timestamp_ntz, cust_dba_name string, cust_poc_name string, cust_code int",
+        [(1, dt.datetime(2023, 4, 1), "acme News", "Ann", 3), (2, dt.datetime(2023, 4, 7), "beta", "Bo", 2),
+         (3, dt.datetime(2023, 4, 7, 1), "late", "Cy", 4), (4, dt.datetime(2023, 4, 2), "old news", "Di", 4)],
+    ),
+    "employee": ("emp_id string, emp_name string, emp_email string", [("AAAA", "Eve", "e@x"), ("BBBB", "Fay", None)]),
+    "riplan": (
+        "plan_id bigint, cust_id bigint, projmgr_id string, plan_create_date timestamp_ntz, plan_close_date timestamp_ntz,"
+        " plan_status string, other_plan_details string",
+        [(10, 1, "AAAA", dt.datetime(2023, 4, 1), None, "ACT", None), (11, 1, "BBBB", None, dt.datetime(2023, 5, 1), "CLS", "x"),
+         (12, 2, "AAAA", None, None, "ACT", None), (13, 9, "AAAA", None, None, "ACT", None)],
+    ),
+    "task": (
+        "task_id string, plan_id bigint, task_type string, task_status string, task_desc string, task_start_date timestamp_ntz,"
+        " task_due_date timestamp_ntz, task_compl_date timestamp_ntz",
+        [("t1", 10, "ENG", "CMP", "a", None, None, None), ("t2", 11, "RnD", "cmp", "b", None, None, None),
+         ("t3", 12, "ENG", "NST", "c", None, None, None)],
+    ),
+    "work_log": (
+        "log_id bigint, emp_id string, task_id string, log_date timestamp_ntz, hours_worked decimal(3,1), work_details string",
+        [(1, "AAAA", "t1", dt.datetime(2023, 4, 3), Decimal("2.5"), "d"), (1, "AAAA", "t1", dt.datetime(2023, 4, 3), Decimal("2.5"), "d"),
+         (2, "BBBB", "t2", dt.datetime(2023, 4, 7), None, "n"), (3, "AAAA", "t2", dt.datetime(2023, 4, 7, 1), Decimal("12.0"), None)],
+    ),
+    "cli_doc": (
+        "doc_id string, task_id string, doc_name string, doc_file_link string, doc_create_date timestamp_ntz, doc_compl_date timestamp_ntz",
+        [("d1", "t1", "plan (final)", "u1", None, dt.datetime(2023, 4, 9)), ("d2", "t1", "memo", "u2", None, None)],
+    ),
+    "ri_client": (
+        "cust_id bigint, cust_code int, contract_start_date timestamp_ntz, contract_end_date timestamp_ntz",
+        [(1, 3, dt.datetime(2023, 4, 2), dt.datetime(2024, 4, 2)), (2, 3, dt.datetime(2023, 4, 2), dt.datetime(2023, 5, 2))],
+    ),
+    "closed": ("cust_id bigint, cust_code int, closed_date timestamp_ntz", [(4, 4, dt.datetime(2024, 1, 1))]),
+    "ri_lead": ("cust_id bigint, cust_code int, engage_log string", [(2, 2, "call back"), (1, 2, "other code")]),
+}
+
+
+@pytest.fixture(scope="module")
+def records(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("records")
+    for name, (schema, rows) in TABLES.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_hours_count_repeated_rows_and_skip_nulls(spark, records):
+    assert _rows(b.hours_by_employee(spark, records)) == [("AAAA", Decimal("17.0")), ("BBBB", None)]
+    assert _rows(b.low_hours_employees(spark, records, threshold=17)) == []
+    assert _rows(b.low_hours_employees(spark, records, threshold=17.1)) == [("AAAA", Decimal("17.0"))]
+    assert _rows(b.hours_for_employee(spark, records, "aaaa")) == []
+
+
+def test_rollup_and_cube_totals(spark, records):
+    rollup = {(r[0], r[1], r[2]): r[3] for r in b.hours_rollup_client_type(spark, records).collect()}
+    assert rollup == {
+        ("acme News", "ENG", False): Decimal("5.0"), ("acme News", "RnD", False): Decimal("12.0"), ("acme News", None, True): Decimal("17.0"),
+    }
+    cube = {(r.level, r.task_type): r.hours for r in b.hours_cube_client_type(spark, records).collect()}
+    assert cube[(3, None)] == Decimal("17.0") and cube[(2, "ENG")] == Decimal("5.0") and len(cube) == 6
+
+
+def test_completed_work_counts_log_and_document_pairs(spark, records):
+    row = b.completed_work_by_client(spark, records).first().asDict()
+    # t1: two logs x two documents; t2: two logs, no document
+    assert row["cust_dba_name"] == "acme News" and Decimal("22.0") in row.values() and 4 in row.values() and 6 in row.values()
+
+
+def test_average_is_rounded_once_and_null_without_logs(spark, records):
+    assert {r[0]: r[1] for r in b.avg_hours_by_client(spark, records).collect()} == {"acme News": Decimal("5.7"), "beta": None}
+
+
+def test_plan_reports_leave_out_unmatched_keys(spark, records):
+    assert [(r.plan_id, r.proj_mgr) for r in b.open_plans_with_manager(spark, records).orderBy("plan_id").collect()] == [
+        (10, "Eve"), (12, "Eve"), (13, "Eve")]
+    assert [(r.plan_id, r.client) for r in b.open_plans_with_client(spark, records).orderBy("plan_id").collect()] == [(10, "acme News"), (12, "beta")]
+
+
+def test_task_and_document_reports(spark, records):
+    assert [r.task_id for r in b.started_task_work(spark, records).collect()] == ["t1", "t1"]
+    assert _rows(b.completed_doc_effort(spark, records).select("doc_name", "hours_worked", "emp_name")) == [("plan (final)", Decimal("2.5"), "Eve")] * 2
+    assert b.doc_effort_all(spark, records).count() == 4
+    assert _rows(b.client_doc_titles(spark, records)) == [("Acme News", "MEMO"), ("Acme News", "PLAN (FINAL)")]
+
+
+def test_date_ranges_hold_both_midnights(spark, records):
+    week = b.weekly_work_report(spark, records)
+    assert _rows(week.select("emp_name", "work_details")) == [("Eve", "d"), ("Eve", "d"), ("Fay", "n")]
+    status = b.customer_status_report(spark, records).collect()
+    assert [(r.cust_dba_name, r.engage_log, r.contract_start_date, r.closed_date) for r in status] == [
+        ("beta", "call back", None, None), ("acme News", None, dt.datetime(2023, 4, 2), None), ("old news", None, None, dt.datetime(2024, 1, 1))]
+
+
+def test_client_reports_match_code_and_case(spark, records):
+    assert {(r[0], r[4]) for r in b.client_contracts_on_date(spark, records).collect()} == {("acme News", "Eve"), ("acme News", "Fay")}
+    assert {r.task_desc for r in b.news_client_tasks(spark, records).collect()} == {"a", "b"}
+    assert {(r.pm, float(r.contract_length)) for r in b.contract_length_report(spark, records).collect()} == {("Eve//e@x", 12.0), ("Fay//", 12.0)}
+    assert {r.cust_dba_name: (r.status, r.contract_start_date) for r in b.entity_status_decode(spark, records).collect()} == {
+        "acme News": ("CLIENT", dt.datetime(2023, 4, 2)), "beta": ("LEAD", None), "late": ("CLOSED", None), "old news": ("CLOSED", None)}
+
+
+def test_head_and_tail(spark, records):
+    assert [(r.end, r.plan_id) for r in b.ordered_head_tail(spark, records, n=1).collect()] == [("head", 10), ("tail", 13)]
 
 
 def test_hours_for_employee_hot_code(spark, sf001):

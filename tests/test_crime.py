@@ -65,3 +65,11 @@ def test_treemap_shares_sum_to_one(spark, sf001):
     assert abs(lvl1.share.sum() - 1) < 1e-9
     for t, grp in rows[rows.level == 2].groupby("offense_type_id"):
         assert abs(grp.share.sum() - 1) < 1e-9
+
+
+def test_null_safe_join_suffixes_a_right_column_named_like_a_left_key(spark):
+    left = spark.createDataFrame([(1, "x"), (None, "y")], "a int, v string")
+    right = spark.createDataFrame([(1, 7), (None, 8)], "b int, a int")
+    joined = null_safe_join(left, right, [("a", "b")], "left")
+    assert joined.columns == ["a", "v", "a_y"]
+    assert {tuple(r) for r in joined.collect()} == {(1, "x", 7), (None, "y", 8)}

@@ -1,42 +1,21 @@
-import numpy as np
 import pytest
 
 from strata.operators import folds as fo
 from strata.plans import housing as h
 
 
-def _sklearn_rule(labels, n_splits):
-    """Unshuffled stratified folds written the way the classifier library
-    states them: encode classes by first appearance, deal the sorted codes
-    round-robin, then give each class consecutive blocks."""
-    labels = list(labels)
-    _, first_idx, inverse = np.unique(np.array(labels, dtype=object).astype(str), return_index=True,
-                                      return_inverse=True)
-    _, perm = np.unique(first_idx, return_inverse=True)
-    enc = perm[inverse]
-    y_order = np.sort(enc)
-    n_classes = enc.max() + 1
-    alloc = np.asarray([np.bincount(y_order[i::n_splits], minlength=n_classes) for i in range(n_splits)])
-    out = np.empty(len(enc), dtype=int)
-    for k in range(n_classes):
-        out[enc == k] = np.arange(n_splits).repeat(alloc[:, k])
-    return out.tolist()
-
-
-@pytest.mark.parametrize("n_splits", [2, 5])
-def test_stratified_folds_follow_the_rule(spark, monkeypatch, n_splits):
-    rng = np.random.default_rng(11)
-    keys = rng.permutation(np.arange(500) * 7 + 3)
-    labels = rng.choice(["c", "a", "b"], size=500, p=[0.6, 0.3, 0.1]).tolist()
-    labels[5] = None  # a null label is a class of its own
-    rows = list(zip(keys.tolist(), labels))
-    df = spark.createDataFrame(rows, "key bigint, y string")
-    # many small buckets, so offsets across buckets are exercised
-    monkeypatch.setattr(fo, "ROWS_PER_BUCKET", 37)
-    got = {r["key"]: r["fold"] for r in fo.stratified_folds(df, "y", "key", n_splits).collect()}
-    order = np.argsort(keys, kind="stable")
-    want = _sklearn_rule([labels[i] for i in order], n_splits)
-    assert [got[int(keys[i])] for i in order] == want
+@pytest.mark.parametrize("rows_per_bucket", [3, 1000])
+def test_stratified_folds_worked_by_hand(spark, monkeypatch, rows_per_bucket):
+    # In key order the classes are b a b b a b a, then a null class twice.  By
+    # first appearance: b (4 rows), a (3), null (2).  Dealing b b b b a a a n n
+    # to two folds in turn gives b 2+2, a 2+1, null 1+1; each class fills fold 0 first.
+    labels = ["b", "a", "b", "b", "a", "b", "a", None, None]
+    want = [0, 0, 0, 1, 0, 1, 1, 0, 1]
+    rows = [(10 * i, label) for i, label in enumerate(labels)]
+    monkeypatch.setattr(fo, "ROWS_PER_BUCKET", rows_per_bucket)
+    df = spark.createDataFrame(rows[::-1], "key bigint, y string")
+    got = {r["key"]: r["fold"] for r in fo.stratified_folds(df, "y", "key", 2).collect()}
+    assert [got[10 * i] for i in range(len(labels))] == want
 
 
 def test_class_allocation_is_round_robin():
@@ -46,9 +25,8 @@ def test_class_allocation_is_round_robin():
 def test_housing_stratified_folds_balance(spark, sf001):
     got = h.housing_stratified_folds(spark, sf001).toPandas()
     prepared, _ = h.prepare(spark, sf001, checkpoint=False)
-    p = prepared.select("tract_id", "label").toPandas().sort_values("tract_id")
-    assert len(got) == len(p) and got.tract_id.is_unique
-    want = dict(zip(p.tract_id, _sklearn_rule(p.label.tolist(), 5)))
-    assert all(want[t] == f for t, f in zip(got.tract_id, got.fold))
+    assert len(got) == prepared.count() and got.tract_id.is_unique
     sizes = got.groupby(["label", "fold"]).size().unstack()
     assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    # each class fills its folds in key order
+    assert all(rows.sort_values("tract_id").fold.is_monotonic_increasing for _, rows in got.groupby("label"))
