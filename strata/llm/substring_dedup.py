@@ -31,9 +31,9 @@ from strata.llm.words import _CODES, _powers, flat_bytes, mixed, text_slices
 
 SEED = 16
 #: Text bytes whose samples make one shard, and samples a task sorts before it sends them on.
-SHARD_BYTES, COMBINED_SAMPLES = 12_000_000, 1_000_000
+SHARD_BYTES, COMBINED_SAMPLES = 6_000_000, 400_000
 #: Text bytes sampled at a time, and samples whose bytes are compared at a time.
-SLICE_BYTES, COMPARED_SAMPLES = 1_000_000, 20_000
+SLICE_BYTES, COMPARED_SAMPLES = 500_000, 10_000
 _HIGH = np.uint64(2**64 - 2**24)
 
 _SHARDED = "shard int, seeds binary, reach binary, owners binary, owner_at binary, places binary, bytes binary"
