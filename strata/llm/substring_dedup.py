@@ -64,12 +64,21 @@ class Samples:
     """Sampled suffixes of a slice of texts."""
 
     def __init__(self, column: pa.Array, length: int):
-        data, bounds = flat_bytes(column)
-        self.data, self.length, n, width = data, length, len(data), length - SEED + 1
-        self.seeds = self.reach = np.empty(0, np.uint64)
-        self.at = self.text = self.start = self.stop = np.empty(0, np.int64)
+        self.data, self.bounds = flat_bytes(column)
+        self.length = length
+        blocks = [self._block(first) for first in range(0, max(len(self.data), 1), SLICE_BYTES)]
+        self.seeds, self.reach, self.at, self.text, self.start, self.stop = (np.concatenate(c) for c in zip(*blocks))
+        self.origin = self.bounds[self.text]
+
+    def _block(self, first: int) -> tuple[np.ndarray, ...]:
+        """Samples of one block of bytes, so a long text needs no more memory
+        than a short one.  Whether a place is sampled depends on fewer than
+        ``length`` bytes on either side, which are read along."""
+        length, width = self.length, self.length - SEED + 1
+        low, high = max(first - 2 * length, 0), min(first + SLICE_BYTES + 2 * length, len(self.data))
+        data, bounds, n = self.data[low:high], np.clip(self.bounds, low, high) - low, high - low
         if n < length:
-            return
+            return *(np.empty(0, np.uint64),) * 2, *(np.empty(0, np.int64),) * 4
         up, down = _powers(n)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_CODES[data] * up[:n], out=sums[1:])
@@ -77,12 +86,12 @@ class Samples:
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         least = np.where(text[: n - length + 1] == text[length - 1 :], _sliding(seeds, width, np.minimum), 0)
         edge = np.zeros(width - 1, np.uint64)
-        self.at = np.flatnonzero(seeds == _sliding(np.concatenate([edge, least, edge]), width, np.maximum))
-        self.seeds, self.text = seeds[self.at], text[self.at]
-        self.origin = bounds[self.text]
-        self.start = np.maximum(self.at - (length - SEED), self.origin)
-        self.stop = np.minimum(self.at + length, bounds[self.text + 1])
-        self.reach = mixed(mixed((sums[self.stop] - sums[self.start]) * down[self.start]) + (self.at - self.start).astype(np.uint64))
+        at = np.flatnonzero(seeds == _sliding(np.concatenate([edge, least, edge]), width, np.maximum))
+        at = at[(at >= first - low) & (at < first - low + SLICE_BYTES)]
+        text = text[at]
+        start, stop = np.maximum(at - (length - SEED), bounds[text]), np.minimum(at + length, bounds[text + 1])
+        reach = mixed(mixed((sums[stop] - sums[start]) * down[start]) + (at - start).astype(np.uint64))
+        return seeds[at], reach, at + low, text, start + low, stop + low
 
     def strings(self, chosen: np.ndarray) -> np.ndarray:
         """The bytes within reach of the chosen samples, zero beyond their text."""
@@ -245,8 +254,9 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     document with a smaller doc_id cover.  Spans may overlap and reach beyond
     their text, which has no bytes there."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(16, int(size // SHARD_BYTES).bit_length())
-    sharded = lambda rows: rows.repartition("shard").sortWithinPartitions("shard")
+    bits = min(20, int(size // SHARD_BYTES).bit_length())
+    # A given number of partitions isn't merged into larger ones, which would reach the workers whole.
+    sharded = lambda rows: rows.repartition(max(2**bits // 2, 1), "shard").sortWithinPartitions("shard")
     sampled = sharded(documents.mapInArrow(lambda b: _sampled(b, length, bits), _SHARDED))
     compared = staged(sampled.mapInArrow(lambda b: _compared(b, length), _SPANS), "substring-dedup")
     filled = key_filter(compared.where("edge IS NOT NULL"), F.col("edge"))
