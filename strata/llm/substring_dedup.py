@@ -91,7 +91,8 @@ class Samples:
         text = text[at]
         start, stop = np.maximum(at - (length - SEED), bounds[text]), np.minimum(at + length, bounds[text + 1])
         reach = mixed(mixed((sums[stop] - sums[start]) * down[start]) + (at - start).astype(np.uint64))
-        return seeds[at], reach, at + low, text, start + low, stop + low
+        # Sampled hashes are small ones; mixed again, they fill all shards alike.
+        return mixed(seeds[at]), reach, at + low, text, start + low, stop + low
 
     def strings(self, chosen: np.ndarray) -> np.ndarray:
         """The bytes within reach of the chosen samples, zero beyond their text."""
