@@ -49,10 +49,18 @@ def write_fact(fact: DataFrame, out_dir: str) -> DataFrame:
     parquet_dir = f"{out_dir}/fact"
     fact.write.mode("overwrite").partitionBy("data_year").parquet(parquet_dir)
     stored = fact.sparkSession.read.schema(fact.schema).parquet(parquet_dir).select(*fact.columns)
-    stored.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(f"{out_dir}/fact_csv")
+    stored.write.mode("overwrite").option("header", True).option("nullValue", "NA").option("escape", '"').csv(f"{out_dir}/fact_csv")
     return stored
 
 
+def store_fact_years(fact: DataFrame, path: str) -> DataFrame:
+    """Replace the years that ``fact`` holds in the fact stored at ``path`` and
+    leave all others alone; returns the stored fact.  Running it again after a
+    stop gives the same table."""
+    fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("data_year").parquet(path)
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact.columns)
+
+
 def incident_offense_fact(spark: SparkSession, base: str) -> DataFrame:
     """The crime fact, written partitioned by year and exported as CSV below
     a fresh run folder; returns the stored fact."""

@@ -658,6 +658,21 @@ def knn_k_sweep(spark: SparkSession, base: str, max_k: int = 19) -> DataFrame:
     return per_k.select(F.col("k").cast("int").alias("k"), "accuracy", best.alias("best"))
 
 
+def classification_model_table(spark: SparkSession, base: str) -> DataFrame:
+    """Test accuracy and place of every house-value classifier."""
+    fitted = [
+        ("logistic", logistic_classification), ("tree", decision_tree_classification),
+        ("forest", forest_classification), ("gbt", gbt_classification),
+    ]
+    accuracy = {name: float(job(spark, base).first()["accuracy"]) for name, job in fitted}
+    for k in (5, 18):
+        votes = knn_classification(spark, base, k).agg(F.count("*").alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("right")).first()
+        accuracy[f"knn_{k}"] = float(votes["right"])
+    order = sorted(accuracy, key=lambda name: (-accuracy[name], name))
+    rows = [(name, accuracy[name], votes["n"], place) for place, name in enumerate(order, start=1)]
+    return spark.createDataFrame(rows, "method string, accuracy double, test_rows bigint, place int")
+
+
 def _vote_k(neighbours: F.Column, k: F.Column) -> F.Column:
     first = F.slice(neighbours, F.lit(1), k)
     below = F.size(F.filter(first, lambda x: x.getField("label") == F.lit(BELOW)))

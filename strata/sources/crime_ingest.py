@@ -81,6 +81,29 @@ def ingest_crime_tables(spark: SparkSession, base: str, out_dir: str, fmt: str =
     )
 
 
+def load_csv_tables(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Load ``<files>/<table>.csv`` of every crime table with its declared
+    types into ``<out_dir>/<table>`` and report what arrived: one row per table
+    and column with its type, rows, nulls and distinct values."""
+    reports = []
+    for name in CRIME_TABLES:
+        schema = SCHEMAS[name]
+        read_records(spark, f"{files}/{name}.csv", schema, "csv").write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        stored = spark.read.schema(schema).parquet(f"{out_dir}/{name}")
+        counts = [F.count("*").alias("row_count")]
+        for c in schema.fieldNames():
+            counts += [F.count_if(F.col(c).isNull()).alias(f"nulls {c}"), F.count_distinct(c).alias(f"distinct {c}")]
+        columns = [
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col("row_count"), F.col(f"nulls {f.name}").alias("nulls"), F.col(f"distinct {f.name}").alias("distinct_values"),
+            )
+            for f in schema.fields
+        ]
+        reports.append(stored.agg(*counts).select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def crime_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the crime record tables into a fresh run folder below the
     shared checkpoint folder; returns the per-table summary."""
