@@ -21,47 +21,30 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10_000
 ROWS_PER_BUCKET = 1_000_000
 
 
-def class_allocation(class_sizes: list[int], n_splits: int) -> list[list[int]]:
-    """Rows of each class per fold: ``alloc[c][f]``.  ``class_sizes`` are in
-    class-code order; the sorted code sequence is dealt round-robin."""
-    starts = [0]
-    for n in class_sizes:
-        starts.append(starts[-1] + n)
-    alloc = []
-    for c, n in enumerate(class_sizes):
-        lo, hi = starts[c], starts[c] + n
-        # positions p in [lo, hi) with p % n_splits == f
-        alloc.append([len(range(lo + ((f - lo) % n_splits), hi, n_splits)) for f in range(n_splits)])
-    return alloc
-
-
-def _fold_of(position: Column, bounds: list[int]) -> Column:
-    """Fold index of a 0-based position given the cumulative block ends."""
-    fold = F.lit(0)
-    for b in bounds:
-        fold = fold + (position >= F.lit(b)).cast("int")
-    return fold
+def _fold_ends(before: Column, n: Column, n_splits: int) -> Column:
+    """Where each fold but the last ends within a class of ``n`` rows that has
+    ``before`` rows of other classes ahead of it in the dealt sequence."""
+    dealt = lambda rows, fold: F.floor((rows + (n_splits - 1 - fold)) / n_splits)
+    ends, end = [], F.lit(0).cast("bigint")
+    for fold in range(n_splits - 1):
+        end = end + dealt(before + n, fold) - dealt(before, fold)
+        ends.append(end)
+    return F.array(*ends).cast("array<bigint>")
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, n_splits: int = 5, fold_col: str = "fold") -> DataFrame:
     """``df`` with ``fold_col`` (0..n_splits-1) assigned per class in ``key``
-    order.  ``key`` must be unique per row; ``label`` must hold at most
-    ``MAX_CLASSES`` distinct values (it is a class label), and a null label
-    is a class of its own."""
-    per_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first"))
-    classes = per_class.orderBy("first").limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    if not classes:
-        return df.withColumn(fold_col, F.lit(None).cast("int"))
-    total = sum(r["n"] for r in classes)
-    alloc = class_allocation([r["n"] for r in classes], n_splits)
+    order.  ``key`` must be unique per row; a null label is a class of its own.
+    Classes are put in order as one row each."""
+    ahead = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    classes = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first"))
+    classes = classes.withColumn("before", F.coalesce(F.sum("n").over(ahead), F.lit(0)))
+    classes = classes.select(F.col(label).alias("__clabel"), _fold_ends(F.col("before"), F.col("n"), n_splits).alias("__ends"))
 
-    buckets = max(1, total // ROWS_PER_BUCKET)
+    buckets = max(1, df.count() // ROWS_PER_BUCKET)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, min(0.001, 0.1 / buckets)))) if probs else []
     splits = [float("-inf")] + [float(c) for c in cuts if c is not None] + [float("inf")]
@@ -79,15 +62,10 @@ def stratified_folds(df: DataFrame, label: str, key: str, n_splits: int = 5, fol
         F.col(label).alias("__olabel"), F.col("__bucket").alias("__obucket"),
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
     )
+    offsets = offsets.join(classes, F.col("__olabel").eqNullSafe(F.col("__clabel")))
     on = F.col(label).eqNullSafe(F.col("__olabel")) & (F.col("__bucket") == F.col("__obucket"))
-    placed = numbered.join(offsets, on).drop("__olabel", "__obucket")
     position = F.col("__offset") + F.col("__local")
-
-    fold = None
-    for r, a in zip(classes, alloc):
-        ends = []
-        for n in a[:-1]:
-            ends.append((ends[-1] if ends else 0) + n)
-        match = F.col(label).isNull() if r[label] is None else F.col(label) == F.lit(r[label])
-        fold = F.when(match, _fold_of(position, ends)) if fold is None else fold.when(match, _fold_of(position, ends))
-    return placed.withColumn(fold_col, fold.cast("int")).drop("__bucket", "__local", "__offset")
+    fold = F.size(F.filter("__ends", lambda end: end <= position))
+    return numbered.join(offsets, on).withColumn(fold_col, fold).drop(
+        "__bucket", "__local", "__olabel", "__obucket", "__offset", "__clabel", "__ends"
+    )

@@ -7,8 +7,8 @@ which makes a rerun after a stop safe.  The batch's exact repeats collapse
 in a distributed ``dropDuplicates`` (partial aggregation first, so a row
 repeated many times never lands whole in one task).
 
-The stored table grows without bound, so it is never shuffled whole: each
-row is reduced to a 64-bit hash of all its columns and only the distinct
+The stored table grows without bound, so it is partitioned by month and only
+the batch's months are read, and these are never shuffled whole: each row is reduced to a 64-bit hash of all its columns and only the distinct
 stored hashes are shuffled.  A batch row whose hash is not stored is new.
 Only the rows whose hash is stored (reruns and the rare collision) are
 compared column by column, null-safe, with the stored rows of those hashes.
@@ -58,8 +58,28 @@ def new_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     return unseen.unionByName(truly_new).drop("__h")
 
 
-def append_new_rows(batch: DataFrame, table_path: str) -> None:
-    """Append the rows of ``batch`` that ``table_path`` does not hold yet."""
-    spark = batch.sparkSession
-    stored = spark.read.schema(batch.schema).parquet(table_path) if _exists(spark, table_path) else None
-    new_rows(batch, stored).write.mode("append").parquet(table_path)
+def _month(date_col: str) -> Column:
+    return F.year(date_col) * 100 + F.month(date_col)
+
+
+def stored_months(batch: DataFrame, table_path: str, date_col: str) -> DataFrame:
+    """Stored rows of the months that ``batch`` has rows of, null dates being a
+    month of their own.  Equal rows have equal dates, so no other can repeat."""
+    months = [row[0] for row in batch.select(_month(date_col)).distinct().collect()]
+    part = F.col(f"{date_col}_month")
+    wanted = part.isin([m for m in months if m is not None])
+    if None in months:
+        wanted = wanted | part.isNull()
+    schema = T.StructType([*batch.schema.fields, T.StructField(f"{date_col}_month", T.IntegerType())])
+    return batch.sparkSession.read.schema(schema).parquet(table_path).where(wanted).select(*batch.columns)
+
+
+def append_new_rows(batch: DataFrame, table_path: str, date_col: str) -> None:
+    """Append the rows of ``batch`` that ``table_path`` does not hold yet.
+
+    The table is partitioned by the month of ``date_col`` (column
+    ``<date_col>_month``), and only the batch's months are read."""
+    stored = stored_months(batch, table_path, date_col) if _exists(batch.sparkSession, table_path) else None
+    month = f"{date_col}_month"
+    rows = new_rows(batch, stored).withColumn(month, _month(date_col))
+    rows.hint("rebalance", month).write.mode("append").partitionBy(month).parquet(table_path)

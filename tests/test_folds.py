@@ -18,8 +18,10 @@ def test_stratified_folds_worked_by_hand(spark, monkeypatch, rows_per_bucket):
     assert [got[10 * i] for i in range(len(labels))] == want
 
 
-def test_class_allocation_is_round_robin():
-    assert fo.class_allocation([3, 4], 2) == [[2, 1], [2, 2]]
+def test_classes_are_dealt_round_robin(spark):
+    rows = [(i, "a" if i < 3 else "b") for i in range(7)]
+    got = fo.stratified_folds(spark.createDataFrame(rows, "key bigint, y string"), "y", "key", 2).collect()
+    assert [r["fold"] for r in sorted(got, key=lambda r: r["key"])] == [0, 0, 1, 0, 0, 1, 1]
 
 
 def test_housing_stratified_folds_balance(spark, sf001):

@@ -92,3 +92,23 @@ def test_new_rows_skips_stored_and_repeated_rows(spark):
     assert got == [(3, "c", 2.0), (4, None, None)]
     assert new_rows(stored, stored).count() == 0
     assert sorted(tuple(r) for r in new_rows(batch, None).collect()) == sorted(set(batch.collect()))
+
+
+def test_append_reads_only_the_batch_months(spark):
+    import datetime as dt
+
+    from strata.session import new_run_dir
+    from strata.sources.incremental import append_new_rows, stored_months
+
+    table = new_run_dir(spark, "append-test")
+    day = lambda month: dt.datetime(2023, month, 5)
+    schema = "id bigint, at timestamp_ntz"
+    first = spark.createDataFrame([(1, day(1)), (2, day(2)), (3, None)], schema)
+    second = spark.createDataFrame([(2, day(2)), (4, day(2)), (3, None), (5, None), (5, None)], schema)
+    for batch in (first, second, second):
+        append_new_rows(batch, table, "at")
+    rows = [(r.id, r.at) for r in spark.read.parquet(table).collect()]
+    assert sorted(rows, key=lambda r: r[0]) == [(1, day(1)), (2, day(2)), (3, None), (4, day(2)), (5, None)]
+    read = stored_months(second, table, "at")
+    assert sorted(r.id for r in read.collect()) == [2, 3, 4, 5]
+    assert "PartitionFilters: [(at_month" in read._jdf.queryExecution().toString().replace("[((", "[(")
