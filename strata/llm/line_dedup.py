@@ -4,8 +4,8 @@ Lines are parsed by a tree of fixed depth: token count, then the leading
 tokens, with runs of digits generalised at once.  Below that, a line belongs
 to up to three templates: all its tokens, or, for longer lines, one half of
 the remaining tokens with the other half as variable fields.  A template
-recurs when it is found between different neighbours in enough documents;
-copies of a whole document repeat their lines between the same neighbours and
+recurs when it is found in enough documents.  Exact and near copies of a whole
+document count as one, or the text they share would be lost everywhere; they
 are left to document deduplication.
 """
 
@@ -20,6 +20,8 @@ LEADING_TOKENS = 3
 MIN_TOKENS = 3
 #: Shorter lines have no variable half: too few tokens would stay constant.
 MIN_TOKENS_WITH_FIELDS = 16
+#: Texts sharing this percentage of the longer one's tokens are near copies.
+COPY_PERCENT = 70
 
 
 def _let(value: Column, body) -> Column:
@@ -27,51 +29,54 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _opening(line: Column) -> Column:
-    return F.substring_index(F.ltrim(line), " ", LEADING_TOKENS)
-
-
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line with its place and a hash of how its neighbours begin."""
-    placed = _let(
-        F.split("text", "\n"),
-        lambda lines: F.transform(
-            lines,
-            lambda line, i: F.struct(
-                i.alias("place"),
-                line.alias("line"),
-                F.xxhash64(
-                    F.coalesce(_opening(F.get(lines, i - 1)), F.lit("\n")), F.coalesce(_opening(F.get(lines, i + 1)), F.lit("\n"))
-                ).alias("neighbours"),
-            ),
-        ),
-    )
-    return documents.select("doc_id", F.inline(placed))
+    """Every line with its place and a hash of its whole text."""
+    return documents.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
 def _templates(lines: DataFrame) -> DataFrame:
-    """One row per line and template it belongs to."""
+    """One row per line and template it belongs to, with the number of tokens
+    that only this template of the line stands for."""
     tokens = F.split(F.trim(F.regexp_replace("line", "[0-9]+", "#")), "\\s+")
-    parsed = lines.select("doc_id", "place", "neighbours", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
+    parsed = lines.select("doc_id", "copy", "place", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
     parsed = parsed.where(F.col("n") >= MIN_TOKENS)
     middle = (F.lit(LEADING_TOKENS) + F.ceil((F.col("n") - LEADING_TOKENS) / 2)).cast("int")
     leading = F.slice("tokens", 1, LEADING_TOKENS)
     whole = F.xxhash64(F.lit(0), "n", "tokens")
     front = F.xxhash64(F.lit(1), "n", F.slice("tokens", F.lit(1), middle))
     back = F.xxhash64(F.lit(2), "n", leading, F.slice("tokens", middle + 1, F.col("n") - middle))
-    keys = F.when(F.col("n") >= MIN_TOKENS_WITH_FIELDS, F.array(whole, front, back)).otherwise(F.array(whole))
-    return parsed.select("doc_id", "place", "neighbours", F.explode(keys).alias("template"))
+    key = lambda template, tokens: F.struct(template.alias("template"), tokens.cast("int").alias("tokens"))
+    halves = F.array(key(whole, F.lit(0)), key(front, middle), key(back, F.col("n") - middle))
+    keys = F.when(F.col("n") >= MIN_TOKENS_WITH_FIELDS, halves).otherwise(F.array(key(whole, F.col("n"))))
+    return parsed.select("doc_id", "copy", "place", F.inline(keys))
+
+
+def _near_copies(found: DataFrame, shared: DataFrame) -> DataFrame:
+    """Texts (copy) that are near copies of another one (first_copy).
+
+    Each text is compared only with the first text of each template it shares.
+    """
+    sizes = staged(found.groupBy("copy", "doc_id").agg(F.sum("tokens").alias("size")).groupBy("copy").agg(F.max("size").alias("size")), "line-dedup")
+    common = found.join(shared, "template").where("copy != first_copy")
+    common = common.groupBy("copy", "first_copy", "doc_id").agg(F.sum("tokens").alias("common"))
+    common = common.groupBy("copy", "first_copy").agg(F.max("common").alias("common"))
+    first_sizes = sizes.select(F.col("copy").alias("first_copy"), F.col("size").alias("first_size"))
+    near = common.join(sizes, "copy").where(100 * F.col("common") >= COPY_PERCENT * F.col("size")).join(first_sizes, "first_copy")
+    return near.where(100 * F.col("common") >= COPY_PERCENT * F.col("first_size")).select("copy", F.col("first_copy").alias("copy_of"))
 
 
 def recurring_lines(documents: DataFrame, min_documents: int = 3) -> DataFrame:
     """Places (doc_id, places: array of line numbers from 0) of lines whose
-    template recurs in at least ``min_documents`` documents between different
-    neighbours, these being half of its occurrences or more."""
+    template recurs in at least ``min_documents`` documents, copies of a
+    document counting as one."""
     found = staged(_templates(_lines(documents)), "line-dedup")
-    settings = found.groupBy("template", "neighbours").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    by_document = settings.groupBy("template", "first_id").agg(F.sum("n").alias("n"))
-    templates = by_document.groupBy("template").agg(F.count("*").alias("documents"), F.sum("n").alias("n"))
-    recurring = templates.where((F.col("documents") >= min_documents) & (2 * F.col("documents") >= F.col("n")))
+    held = found.select("template", "copy").distinct().groupBy("template")
+    shared = held.agg(F.count("*").alias("documents"), F.min("copy").alias("first_copy")).where(F.col("documents") >= min_documents)
+    shared = staged(shared.select("template", "first_copy"), "line-dedup")
+    near = staged(_near_copies(found, shared), "line-dedup")
+    counted = found.join(shared, "template").select("template", "copy").distinct().join(near, "copy", "left")
+    counted = counted.select("template", F.coalesce("copy_of", "copy").alias("copy")).distinct()
+    recurring = counted.groupBy("template").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
     recurring = staged(recurring.select("template"), "line-dedup")
     dropped = found.join(recurring, "template").select("doc_id", "place")
     return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))

@@ -33,6 +33,20 @@ def test_recurring_templates_are_dropped_and_copies_are_not(spark):
     assert (cleaned[20].text, cleaned[20].n_lines, cleaned[21].text, cleaned[22].text) == (None, 0, "", "\n\n")
 
 
+def test_lines_recur_whatever_surrounds_them(spark):
+    # made-up texts: a block of four lines, then a footer of five documents of which one was copied often
+    own = lambda d: " ".join(f"w{'abcdefghij'[d % 10]}{'klmnopqrst'[i % 10]}{'uvwxyz'[i // 10]}" for i in range(60))
+    block = "first shared line here\nsecond shared line here\nthird shared line here\nfourth shared line here"
+    rows = [(d, f"{own(d)}\n{block}") for d in range(4)]
+    rows += [(d, f"{own(d)}\nall rights are reserved") for d in range(4, 9)] + [(d, f"{own(8)}\nall rights are reserved") for d in range(100, 150)]
+    # near copies of one text: a word of each differs
+    rows += [(d, f"{own(9)}\n{own(9).upper()} {'abcd'[d % 4] * 9}") for d in range(200, 204)]
+    cleaned = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(cleaned[d].text == own(d) for d in range(9))
+    assert all(cleaned[d].text == own(8) for d in range(100, 150))
+    assert all(cleaned[d].n_dropped == 0 for d in range(200, 204))
+
+
 def test_article_text_without_what_surrounds_it(spark):
     page = (
         "<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>Cookies</div>"
