@@ -1,16 +1,20 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good text.
 
-Each rule rejects a document when a measure of its text exceeds a cutoff.  For
-every language, labelled good documents decide how strict a cutoff may be: it
-is allowed if the exact binomial test rules out, at the corrected level, that
-it rejects more than the permitted part of good documents.  The strictest
-allowed cutoff is taken; a rule with no allowed cutoff rejects nothing.  With
-probability ``1 - RISK`` no language loses more than ``FALSE_REJECTIONS`` of
-its good documents to all rules together.
+Each rule rejects a document when a measure of its text exceeds a cutoff.  The
+cutoffs of all rules are tightened together, in a fixed order of ever stricter
+sets.  For every language, labelled good documents decide how far this may go:
+a set is allowed if the exact binomial test rules out that its rules together
+reject more than the permitted part of good documents, and the first set that
+isn't allowed ends the search.  As the order is fixed, the tests of a language
+need no correction for their number.  With probability ``1 - RISK`` no language
+loses more than ``FALSE_REJECTIONS`` of its good documents to all rules together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,27 +129,36 @@ def _shares() -> dict[str, Column]:
     }
 
 
+def _cutoff_sets() -> list[dict[str, float]]:
+    """Ever stricter sets: the rules take turns in going one cutoff further."""
+    sets: list[dict[str, float]] = [{}]
+    for turn in range(max(map(len, CUTOFFS.values()))):
+        for rule, cutoffs in CUTOFFS.items():
+            if turn < len(cutoffs):
+                sets.append(sets[-1] | {rule: float(cutoffs[-1 - turn])})
+    return sets[1:]
+
+
 def controlled_cutoffs(
     measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS, risk: float = RISK
 ) -> DataFrame:
-    """The strictest allowed cutoff of each rule and language: lang, rule,
-    cutoff.  Combinations that no cutoff passes have no row."""
+    """The cutoffs of the strictest allowed set of each language: lang, rule,
+    cutoff.  Rules without a cutoff have no row."""
     good = labels.where("quality = 1").select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
     held = measured.join(good, "doc_id")
-    counts = [F.count("*").alias("n")]
-    for rule, share in _shares().items():
-        counts += [F.count_if(share > cutoff).alias(f"{rule} {i}") for i, cutoff in enumerate(CUTOFFS[rule])]
-    tests = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(float(cutoff)).alias("cutoff"), F.col(f"{rule} {i}").alias("rejected"))
-        for rule, cutoffs in CUTOFFS.items()
-        for i, cutoff in enumerate(cutoffs)
-    ]
-    strata = held.groupBy("lang").agg(*counts)
-    level = F.log(F.lit(risk / len(tests)) / F.lit(max(measured.select("lang").distinct().count(), 1)))
-    allowed = false_rejections / len(CUTOFFS)
-    passed = F.when(F.col("rejected") < allowed * F.col("n"), _log_binomial_cdf(F.col("rejected"), F.col("n"), allowed) <= level)
-    tested = strata.select("lang", "n", F.inline(F.array(*tests))).where(F.coalesce(passed, F.lit(False)))
-    return tested.groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff"))
+    shares, sets = _shares(), _cutoff_sets()
+    rejects = lambda cutoffs: reduce(or_, (shares[rule] > cutoff for rule, cutoff in cutoffs.items()))
+    strata = held.groupBy("lang").agg(F.count("*").alias("n"), *(F.count_if(rejects(c)).alias(f"rejected {i}") for i, c in enumerate(sets)))
+    level = F.log(F.lit(risk) / F.lit(max(measured.select("lang").distinct().count(), 1)))
+
+    def passed(rejected: Column) -> Column:
+        few = rejected < false_rejections * F.col("n")
+        return F.coalesce(F.when(few, _log_binomial_cdf(rejected, F.col("n"), false_rejections) <= level), F.lit(False))
+
+    tests = F.transform(F.array(*(F.col(f"rejected {i}") for i in range(len(sets)))), passed)
+    allowed = F.array_position(F.concat(tests, F.array(F.lit(False))), False).cast("int") - 1
+    choices = F.array(*(F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff")) for r, c in each.items())) for each in sets))
+    return strata.select("lang", F.inline(F.get(choices, allowed - 1)))
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def test_rule_counts_equal_brute_force(spark):
     assert all(rows[d].kept for d in range(400) if d % 4)
 
 
+def test_three_hundred_labels_are_enough_for_cutoffs(spark):
+    rows = {r.doc_id: r.kept for r in quality_verdicts(_documents(spark), _labels(spark)).collect()}
+    assert [rows[d] for d in range(400)] == [d % 4 > 0 for d in range(400)]
+
+
 def test_cutoffs_without_labels_reject_nothing(spark):
     rows = quality_verdicts(_documents(spark), _labels(spark).where("false")).collect()
     assert all(r.kept != r.base_failed for r in rows)
