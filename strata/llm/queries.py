@@ -20,6 +20,7 @@ from strata.llm import (
     quality_classifier,
     quality_rules,
     substring_dedup,
+    target_resampling,
 )
 from strata.session import read_table
 
@@ -86,3 +87,9 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     model = ngram_model.fit_bigram_model(documents.where(id_fold() != 1))
     scores = ngram_model.score_texts(documents, model)
     return scores.select("doc_id", (id_fold() == 1).alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Five percent of the documents, drawn to resemble the benchmark's texts."""
+    sampled = target_resampling.resample_towards(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return sampled.select("doc_id", "n_features", "weight", "score", "rank")
