@@ -19,6 +19,7 @@ from strata.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    source_divergence,
     substring_dedup,
     target_resampling,
 )
@@ -93,3 +94,8 @@ def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
     """Five percent of the documents, drawn to resemble the benchmark's texts."""
     sampled = target_resampling.resample_towards(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
     return sampled.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergence_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Differences between the sources of each language, and their own terms."""
+    return source_divergence.audit_sources(read_table(spark, base, "documents"))
