@@ -70,6 +70,9 @@ class Schedule:
         self.totals = [totals[s] for s in self.sources]
         self.shares = [Fraction(shares[s]) for s in self.sources]
         self.window = window
+        emptied = [self.window_of(s, total - 1) + 1 for s, total in enumerate(self.totals)]
+        #: For each source the window from which all other queues are empty.
+        self.alone_from = [max([0, *emptied[:s], *emptied[s + 1 :]]) for s in range(len(emptied))]
 
     def given(self, source: int, windows: int) -> int:
         """Tokens of a queue handed out in the first ``windows`` windows."""
@@ -77,9 +80,14 @@ class Schedule:
         return min(self.totals[source], windows * self.window * share.numerator // share.denominator)
 
     def window_of(self, source: int, token: int) -> int:
+        """The first window after which more than ``token`` tokens are given."""
         share = self.shares[source]
-        window = token * share.denominator // (share.numerator * self.window)
-        return window if self.given(source, window + 1) > token else window + 1
+        return -(-(token + 1) * share.denominator // (share.numerator * self.window)) - 1
+
+    def end_of_run(self, source: int, window: int) -> int:
+        """Where the tokens that follow one another from this window on end:
+        with the window, or with the queue once it is the only one left."""
+        return self.totals[source] if window >= self.alone_from[source] else self.given(source, window + 1)
 
     def layout(self, window: int) -> list[int]:
         """First position of each source's tokens in the window, among all
@@ -103,7 +111,7 @@ def _packed(batches: Iterable[pa.RecordBatch], schedule: Schedule, length: int)
                     layouts = {} if len(layouts) > 10_000 else layouts
                     layouts[window] = schedule.layout(window)
                 place = layouts[window][s] + token - schedule.given(s, window)
-                size = min(len(ids) - start, schedule.given(s, window + 1) - token, length - place % length)
+                size = min(len(ids) - start, schedule.end_of_run(s, window) - token, length - place % length)
                 crc = zlib.crc32(ids[start : start + size])
                 rows.append((doc, start, size, crc, len(ids), place // length, place % length, source, window))
                 start += size

@@ -39,6 +39,21 @@ def test_packing_is_an_exact_round_trip(spark, shares):
     assert all(p.offset + p.length <= 64 for p in pieces)
 
 
+@pytest.mark.parametrize("shares", [None, {"large": 1.0, "small": 1e-7}, {"large": 1e-7, "small": 1.0}])
+def test_a_source_may_hold_almost_nothing(spark, shares):
+    """One source has less than a token for each window."""
+    rows = [(0, "", "small"), (1, "word " * 400_000, "large"), (2, "word", "large")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    pieces = pack_documents(docs, os.environ["TOKENIZER_DIR"], shares, sequence_tokens=64, window_sequences=4).collect()
+    places = sorted((64 * p.sequence_id + p.offset, p.length) for p in pieces)
+    assert places[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
+    assert all(0 < p.length <= 64 for p in pieces)
+    for doc in range(3):
+        own = sorted((p.start, p.length, p.doc_tokens) for p in pieces if p.doc_id == doc)
+        assert own[0][0] == 0 and sum(n for _, n, _ in own) == own[0][2]
+        assert all(a + n == b for (a, n, _), (b, _, _) in zip(own, own[1:]))
+
+
 def _tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
