@@ -92,7 +92,7 @@ class CountTree:
         self.levels = max((max(len(absent), n_terms, 1) - 1) // TILE, 0).bit_length() + 1
         side = 2 ** (self.levels - 1)
         self.n_terms = n_terms
-        self.absent = np.zeros(side * TILE, np.int64)
+        self.absent = np.zeros(-(-len(absent) // TILE) * TILE, np.int64)
         self.absent[: len(absent)] = absent
         self.filled = [np.zeros((side, side), bool)]
         self.filled[0][rows // TILE, terms // TILE] = True
@@ -123,13 +123,16 @@ def differences(a: CountTree, b: CountTree, at_once: int = 20_000) -> np.ndarray
         some = a.filled[level][i, c] | b.filled[level][j, c]
         width = TILE * 2**level
         # Terms of the quadrants that are empty in both, by pair of source ranges.
-        empty = np.zeros((size // width, size // width), np.int64)
+        empty = np.zeros((-(-size // width), -(-size // width)), np.int64)
         np.add.at(empty, (i[~some], j[~some]), np.clip(a.n_terms - c[~some] * width, 0, width))
-        alike += np.repeat(np.repeat(empty, width, axis=0), width, axis=1)
+        alike += np.repeat(np.repeat(empty, width, axis=0), width, axis=1)[:size, :size]
         i, j, c = i[some], j[some], c[some]
         if level:
-            quarter = np.arange(8)
+            quarter, half = np.arange(8), width // 2
             i, j, c = ((2 * x[:, None] + (quarter >> k & 1)).ravel() for k, x in enumerate((i, j, c)))
+            # Beyond the last source or term nothing is left to compare.
+            real = (np.maximum(i, j) * half < size) & (c * half < a.n_terms)
+            i, j, c = i[real], j[real], c[real]
     for first in range(0, len(i), at_once):
         own = slice(first, first + at_once)
         cells = np.abs(a.tile(i[own], c[own])[:, :, None, :] - b.tile(j[own], c[own])[:, None, :, :])
