@@ -40,6 +40,7 @@ from strata.operators.histogram import fixed_histogram, stacked_histogram
 from strata.operators.knn import exact_knn, majority_vote
 from strata.operators.linear import fit_elastic_net, fit_ridge, linear_prediction, moments
 from strata.operators.folds import stratified_folds
+from strata.operators.pivot_knn import pivot_knn
 from strata.operators.metrics import confusion_counts, per_class, regression_errors
 from strata.session import Tables, ensure_rdd_checkpoint_dir, new_run_dir, reliable_checkpoint
 
@@ -631,31 +632,35 @@ def knn_approx_neighbours(spark: SparkSession, base: str, k: int = 5) -> DataFra
     return nn.select("tract_id", _ids().alias("nearest_ids"))
 
 
-def knn_k_sweep(spark: SparkSession, base: str, max_k: int = 19) -> DataFrame:
+def knn_k_sweep_large(spark: SparkSession, base: str, max_k: int = 19) -> DataFrame:
     """Mean five-fold accuracy of k-nearest-neighbour voting for k = 1..max_k
-    on the 13 standardised features, and the best k (smallest on a tie).
+    on the 13 standardised features, the best k (smallest on a tie) and the
+    number of rows scored.
 
-    Each row's ``max_k`` nearest rows of the other folds are found once
-    (exactly, on a grid over the first two principal components of the
-    features, distances in all 13), and every k votes from that list.
+    Each row's ``max_k`` nearest rows of the other folds are found once, exactly
+    and pruned in all 13 features, and every k votes from that list.
     """
     df, _ = prepare(spark, base)
-    means, axes, _ = principal_axes(df, 2)
-    pts = df.select("tract_id", "fold", "label", *FEATURES, *project(df, means, axes, ["g1", "g2"]))
-    nn = exact_knn(pts, pts, max_k, ("g1", "g2"), FEATURES, "tract_id", payload=["label"], exclude_equal="fold")
+    pts = df.select("tract_id", "fold", "label", *FEATURES)
+    nn = pivot_knn(pts, pts, max_k, FEATURES, "tract_id", "label", exclude_equal="fold")
     votes = (
         pts.select("tract_id", "fold", "label")
-        .join(nn, "tract_id")
+        .join(nn, "tract_id", "left")
         .select("fold", "label", "neighbours", F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k"))
     )
     hits = votes.select(
         "fold", "k",
-        (F.col("label") == _vote_k(F.col("neighbours"), F.col("k"))).cast("double").alias("hit"),
+        (F.col("label") == _vote_k(F.coalesce("neighbours", F.array()), F.col("k"))).cast("double").alias("hit"),
     )
-    per_fold = hits.groupBy("k", "fold").agg(F.avg("hit").alias("acc"))
-    per_k = per_fold.groupBy("k").agg(F.avg("acc").alias("accuracy"))
+    per_fold = hits.groupBy("k", "fold").agg(F.avg("hit").alias("acc"), F.count("*").alias("n"))
+    per_k = per_fold.groupBy("k").agg(F.avg("acc").alias("accuracy"), F.sum("n").alias("rows_scored"))
     best = F.row_number().over(Window.orderBy(F.col("accuracy").desc(), F.col("k").asc())) == 1
-    return per_k.select(F.col("k").cast("int").alias("k"), "accuracy", best.alias("best"))
+    return per_k.select(F.col("k").cast("int").alias("k"), "accuracy", best.alias("best"), "rows_scored")
+
+
+def knn_k_sweep(spark: SparkSession, base: str, max_k: int = 19) -> DataFrame:
+    """Accuracy for k = 1..max_k and the best k, without the number of rows."""
+    return knn_k_sweep_large(spark, base, max_k).drop("rows_scored")
 
 
 def classification_model_table(spark: SparkSession, base: str) -> DataFrame:
@@ -675,5 +680,5 @@ def classification_model_table(spark: SparkSession, base: str) -> DataFrame:
 
 def _vote_k(neighbours: F.Column, k: F.Column) -> F.Column:
     first = F.slice(neighbours, F.lit(1), k)
-    below = F.size(F.filter(first, lambda x: x.getField("label") == F.lit(BELOW)))
+    below = F.size(F.filter(first, lambda x: x.getField("payload") == F.lit(BELOW)))
     return F.when(below * 2 > F.size(first), F.lit(BELOW)).otherwise(F.lit(ABOVE))
