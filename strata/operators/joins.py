@@ -6,6 +6,10 @@ suffixes other shared column names instead of leaving ambiguous columns.
 Spark plans ``a <=> b`` as an ordinary equi-join on ``(coalesce(a, d),
 isnull(a))``, so the join still hashes or sorts on the key.
 
+``spread_join`` is the same join for tables where one key, null included, holds
+a large part of the rows: those rows are dealt over many tasks, and what they
+match is repeated for each.
+
 ``fold`` chains such joins over a spine table and ``fold_growth`` reports how
 each step multiplies the rows without materialising the fold: every step's
 right side is first reduced to a match count per key, so the report costs
@@ -20,6 +24,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import reliable_checkpoint
+
+#: Portions of a task's share of rows that a hot key is cut into, so that tasks
+#: which get several of them still do about the same work.
+_PORTIONS = 8
+
 KeySpec = list[str | tuple[str, str]]
 
 
@@ -75,6 +85,46 @@ def null_safe_join(
     return joined.select(*out)
 
 
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: KeySpec,
+    how: str = "left",
+    suffixes: tuple[str, str] = ("_x", "_y"),
+    na_matches: str = "na",
+) -> DataFrame:
+    """``null_safe_join`` (inner, left, semi or anti) without a hot key in one task.
+
+    A key is hot if it has more rows of ``left`` than a task's share of them, so
+    there are fewer hot keys than shuffle partitions, and they are broadcast.
+    Their rows are dealt by a hash of the whole row; copies of one row stay
+    together.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("spread_join repeats the right side, so it supports inner, left, left_semi and left_anti joins")
+    spark = left.sparkSession
+    pairs = _pairs(on)
+    lkeys, rkeys = [a for a, _ in pairs], [b for _, b in pairs]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = left.groupBy(*lkeys).agg(F.count(F.lit(1)).alias("__n"))
+    counts = reliable_checkpoint(counts)
+    share = (counts.agg(F.sum("__n")).first()[0] or 0) / tasks
+    hot = counts.where(F.col("__n") > share).select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(lkeys)],
+        F.ceil(F.col("__n") * _PORTIONS / F.lit(share or 1.0)).cast("int").alias("__portions"),
+    )
+
+    def with_portions(side: DataFrame, keys: list[str]) -> DataFrame:
+        same = reduce(lambda x, y: x & y, [side[k].eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
+        known = side.join(F.broadcast(hot), same, "left").select(*[side[c] for c in side.columns], "__portions")
+        return known.withColumn("__portions", F.coalesce("__portions", F.lit(1)))
+
+    dealt = with_portions(left, lkeys).withColumn("__portion", F.pmod(F.xxhash64(*[left[c] for c in left.columns]), "__portions").cast("int"))
+    repeated = with_portions(right, rkeys).withColumn("__portion", F.explode(F.sequence(F.lit(0), F.col("__portions") - 1)))
+    joined = null_safe_join(dealt.drop("__portions"), repeated.drop("__portions"), [*on, "__portion"], how, suffixes, na_matches)
+    return joined.drop("__portion")
+
+
 @dataclass
 class FoldStep:
     """One join of a fold: ``table`` joined on ``on`` with ``how``."""

@@ -2,7 +2,8 @@
 
 ``average_rank`` and ``share_within`` run on already-aggregated rows (one per
 group), so a window without a partition key sorts one row per group, not the
-raw data.  ``summed_before`` numbers rows of any number in range order.
+raw data.  ``summed_before`` and ``tied_ranks`` rank any number of rows without
+sorting a whole group in one task.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import spread_join
 from strata.session import reliable_checkpoint
 
 
@@ -55,3 +57,16 @@ def summed_before(
     same = (F.col("r.__group") == F.col("t.__group")) & (F.col("r.__range") == F.col("t.__range"))
     before = (F.col("r.__within") + F.col("t.__earlier")).alias(name)
     return summed.alias("r").join(totals.alias("t"), same).select(*[F.col(f"r.`{c}`") for c in df.columns], before)
+
+
+def tied_ranks(df: DataFrame, value: str, groups: list[str], name: str = "rank") -> DataFrame:
+    """Add the rank of ``value``, smallest first, within its group; tied values
+    share the mean of their positions, and a null has no rank.
+
+    Positions are summed over distinct values, and a value that many rows share
+    is joined back in portions.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
+    placed = summed_before(counts, [F.asc(value)], "__before", groups, "__n")
+    ranks = placed.select(*groups, value, (F.col("__before") + (F.col("__n") + 1) / 2.0).alias(name))
+    return spread_join(df, ranks, [*groups, value])
