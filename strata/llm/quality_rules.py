@@ -171,10 +171,11 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     quality of ``labels``; other columns may have any name.
     """
     measured = staged(text_measures(documents), "quality-rules")
-    cutoffs = controlled_cutoffs(measured, labels)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # What the base rules reject anyway is no loss to the learnt ones.
+    cutoffs = controlled_cutoffs(measured.where(~failed), labels)
     by_lang = cutoffs.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     by_lang = staged(by_lang.withColumnRenamed("lang", "stratum"), "quality-rules")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     exceeds = F.lit(False)
     for rule, share in _shares().items():
         exceeds = exceeds | F.coalesce(share > F.col("cutoffs")[rule], F.lit(False))

@@ -59,3 +59,12 @@ def test_scores_tell_held_out_documents_apart(spark):
 
 def test_scores_without_labels(spark):
     assert {r.score for r in quality_scores(_documents(spark, 8), _labels(spark).where("false")).collect()} == {0.5}
+
+
+def test_what_the_base_rules_reject_counts_for_no_cutoff(spark):
+    """Thirty short texts full of symbols are labelled good: they fail anyway."""
+    short = spark.createDataFrame([(d, "a### " * 20, "en", "") for d in range(1000, 1030)], "doc_id bigint, text string, lang string, score string")
+    labels = _labels(spark).unionByName(spark.createDataFrame([(d, 1) for d in range(1000, 1030)], "doc_id bigint, quality int"))
+    rows = {r.doc_id: r for r in quality_verdicts(_documents(spark).unionByName(short), labels).collect()}
+    assert all(rows[d].kept == (d % 4 > 0) for d in range(400))
+    assert all(rows[d].base_failed for d in range(1000, 1030))
