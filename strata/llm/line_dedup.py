@@ -2,11 +2,22 @@
 
 Lines are parsed by a tree of fixed depth: token count, then the leading
 tokens, with runs of digits generalised at once.  Below that, a line belongs
-to up to three templates: all its tokens, or, for longer lines, one half of
-the remaining tokens with the other half as variable fields.  A template
-recurs when it is found in enough documents.  Exact and near copies of a whole
-document count as one, or the text they share would be lost everywhere; they
-are left to document deduplication.
+to several templates:
+
+* all its tokens;
+* for long lines, one half of the remaining tokens with the other half as
+  variable fields;
+* for other lines, the template of its node in the tree.  The documents with
+  each token are counted per position, and a position is constant where most
+  lines of the node agree; all others are variable fields.  A line belongs to it
+  if it has all its constant tokens, and at least half of the tokens, three at
+  least, have to be constant, which ordinary sentences aren't.
+
+A template recurs when it is found in enough documents, more of them for
+templates with fields and for lines of one or two words, which ordinary texts
+share by chance.  Exact and near copies of a whole document count as one, or the
+text they share would be lost everywhere; they are left to document
+deduplication.
 """
 
 from __future__ import annotations
@@ -17,9 +28,13 @@ from pyspark.sql import functions as F
 from strata.llm.staging import staged
 
 LEADING_TOKENS = 3
-MIN_TOKENS = 3
-#: Shorter lines have no variable half: too few tokens would stay constant.
-MIN_TOKENS_WITH_FIELDS = 16
+#: Lines of at least so many tokens have a variable half.  Shorter ones go by
+#: their node, which has its own number of leading tokens.
+MIN_TOKENS_WITH_HALVES = 16
+NODE_TOKENS, MIN_CONSTANT = 2, 3
+#: Documents needed at least where a line has little that is constant: for a
+#: node's template, and for lines of one or two words.
+WEAK_DOCUMENTS = 10
 #: Texts sharing this percentage of the longer one's tokens are near copies.
 COPY_PERCENT = 70
 
@@ -36,21 +51,43 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _templates(lines: DataFrame) -> DataFrame:
     """One row per line and template it belongs to, with the number of tokens
-    that only this template of the line stands for."""
+    that only this template of the line stands for.  Lines without halves have
+    their node and a hash of each token as well."""
     tokens = F.split(F.trim(F.regexp_replace("line", "[0-9]+", "#")), "\\s+")
-    parsed = lines.select("doc_id", "copy", "place", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
-    parsed = parsed.where(F.col("n") >= MIN_TOKENS)
+    parsed = lines.select("doc_id", "copy", "place", tokens.alias("tokens")).where(F.get("tokens", 0) != "")
+    parsed = parsed.withColumn("n", F.size("tokens"))
     middle = (F.lit(LEADING_TOKENS) + F.ceil((F.col("n") - LEADING_TOKENS) / 2)).cast("int")
     leading = F.slice("tokens", 1, LEADING_TOKENS)
     whole = F.xxhash64(F.lit(0), "n", "tokens")
     front = F.xxhash64(F.lit(1), "n", F.slice("tokens", F.lit(1), middle))
     back = F.xxhash64(F.lit(2), "n", leading, F.slice("tokens", middle + 1, F.col("n") - middle))
-    key = lambda template, tokens: F.struct(template.alias("template"), tokens.cast("int").alias("tokens"))
+    node = F.when(F.col("n") > MIN_CONSTANT, F.xxhash64(F.lit(3), "n", F.slice("tokens", 1, NODE_TOKENS)))
+    hashes = F.when(F.col("n") > MIN_CONSTANT, F.transform("tokens", lambda token: F.hash(token)))
+    needed = F.when(F.col("n") < MIN_CONSTANT, WEAK_DOCUMENTS).otherwise(0)
+
+    def key(template: Column, tokens: Column, node: Column = F.lit(None).cast("bigint"), hashes: Column = F.lit(None).cast("array<int>")) -> Column:
+        named = {"template": template, "tokens": tokens.cast("int"), "needed": needed, "node": node, "hashes": hashes}
+        return F.struct(*[value.alias(name) for name, value in named.items()])
+
     halves = F.array(key(whole, F.lit(0)), key(front, middle), key(back, F.col("n") - middle))
-    keys = F.when(F.col("n") >= MIN_TOKENS_WITH_FIELDS, halves).otherwise(F.array(key(whole, F.col("n"))))
+    keys = F.when(F.col("n") >= MIN_TOKENS_WITH_HALVES, halves).otherwise(F.array(key(whole, F.col("n"), node, hashes)))
     return parsed.select("doc_id", "copy", "place", F.inline(keys))
 
 
+def _node_templates(found: DataFrame) -> DataFrame:
+    """Lines that have the constant tokens of their node, with the node as
+    their template."""
+    lines = found.where("node IS NOT NULL").select("node", "copy", "hashes").distinct()
+    nodes = lines.groupBy("node").agg(F.count("*").alias("lines")).where(F.col("lines") >= WEAK_DOCUMENTS)
+    tokens = lines.join(nodes.select("node", "lines"), "node").select("node", "lines", F.posexplode("hashes").alias("position", "token"))
+    agreed = tokens.groupBy("node", "lines", "position", "token").agg(F.count("*").alias("with_token")).where(2 * F.col("with_token") > F.col("lines"))
+    constants = agreed.groupBy("node").agg(F.collect_list(F.struct("position", "token")).alias("constants"))
+    fits = F.forall("constants", lambda c: F.get("hashes", c["position"]) == c["token"])
+    enough = (F.size("constants") >= MIN_CONSTANT) & (2 * F.size("constants") >= F.size("hashes"))
+    matching = found.join(constants.where(F.size("constants") >= MIN_CONSTANT), "node").where(enough & fits)
+    return matching.select("doc_id", "copy", "place", F.col("node").alias("template"), F.lit(0).alias("tokens"), F.lit(WEAK_DOCUMENTS).alias("needed"))
+
+
 def _near_copies(found: DataFrame, shared: DataFrame) -> DataFrame:
     """Texts (copy) that are near copies of another one (first_copy).
 
@@ -70,13 +107,16 @@ def recurring_lines(documents: DataFrame, min_documents: int = 3) -> DataFrame:
     template recurs in at least ``min_documents`` documents, copies of a
     document counting as one."""
     found = staged(_templates(_lines(documents)), "line-dedup")
-    held = found.select("template", "copy").distinct().groupBy("template")
-    shared = held.agg(F.count("*").alias("documents"), F.min("copy").alias("first_copy")).where(F.col("documents") >= min_documents)
-    shared = staged(shared.select("template", "first_copy"), "line-dedup")
-    near = staged(_near_copies(found, shared), "line-dedup")
-    counted = found.join(shared, "template").select("template", "copy").distinct().join(near, "copy", "left")
-    counted = counted.select("template", F.coalesce("copy_of", "copy").alias("copy")).distinct()
-    recurring = counted.groupBy("template").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
+    with_fields = staged(_node_templates(found), "line-dedup")
+    found = found.drop("node", "hashes").unionByName(with_fields)
+    documents_needed = F.greatest(F.lit(min_documents), F.max("needed"))
+    held = found.select("template", "copy", "needed").distinct().groupBy("template")
+    shared = held.agg(F.count("*").alias("documents"), F.min("copy").alias("first_copy"), documents_needed.alias("needed"))
+    shared = staged(shared.where(F.col("documents") >= F.col("needed")).drop("documents"), "line-dedup")
+    near = staged(_near_copies(found, shared.drop("needed")), "line-dedup")
+    counted = found.drop("needed").join(shared, "template").select("template", "needed", "copy").distinct().join(near, "copy", "left")
+    counted = counted.select("template", "needed", F.coalesce("copy_of", "copy").alias("copy")).distinct()
+    recurring = counted.groupBy("template", "needed").agg(F.count("*").alias("documents")).where(F.col("documents") >= F.col("needed"))
     recurring = staged(recurring.select("template"), "line-dedup")
     dropped = found.join(recurring, "template").select("doc_id", "place")
     return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
@@ -95,10 +135,10 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3) -> DataFr
     """``documents`` with recurring template lines taken out of ``text``.
 
     Needs doc_id (unique, not null) and text; all other columns are returned
-    as they are, whatever their names.  Adds n_lines and n_dropped.  A null
-    text stays null and has no lines.  Lines of fewer than ``MIN_TOKENS``
-    words are always kept, and so are the order and the white space of the
-    lines that stay.  A document may be left with an empty text.
+    as they are, except that n_lines and n_dropped are added, in place of
+    columns of these names.  A null text stays null and has no lines.  Lines
+    without words are always kept, and so are the order and the white space of
+    the lines that stay.  A document may be left with an empty text.
     """
     own = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     places = recurring_lines(own.where("text IS NOT NULL"), min_documents)

@@ -47,6 +47,20 @@ def test_lines_recur_whatever_surrounds_them(spark):
     assert all(cleaned[d].n_dropped == 0 for d in range(200, 204))
 
 
+def test_fields_vary_in_lines_of_any_length(spark):
+    # made-up texts: template lines among sentences that open alike
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = lambda d: " ".join(f"w{letters[d % 26]}{letters[i % 26]}{letters[(i * d) % 26]}" for i in range(40))
+    name = lambda d: letters[d % 26].upper() + letters[(d * 7) % 26] * 3
+    template = lambda d: f"Posted by {name(d)} in section {name(d + 5)} today\nRead more\nShare {d}"
+    sentence = lambda d: f"Posted by {name(d)} {name(2 * d + 1)} {name(3 * d)} said {name(d + 9)}\nYes {name(d)}\nOnly {name(d)} knows"
+    rows = [(d, f"{own(d)}\n{template(d)}\n{own(d + 3)}x") for d in range(1, 13)]
+    rows += [(d, f"{own(d)}\n{sentence(d)}") for d in range(20, 24)]
+    cleaned = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(cleaned[d].text == f"{own(d)}\n{own(d + 3)}x" for d in range(1, 13))
+    assert all(cleaned[d].n_dropped == 0 for d in range(20, 24))
+
+
 def test_article_text_without_what_surrounds_it(spark):
     page = (
         "<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>Cookies</div>"
