@@ -77,10 +77,11 @@ def _templates(lines: DataFrame) -> DataFrame:
 def _node_templates(found: DataFrame) -> DataFrame:
     """Lines that have the constant tokens of their node, with the node as
     their template."""
-    lines = found.where("node IS NOT NULL").select("node", "copy", "hashes").distinct()
-    nodes = lines.groupBy("node").agg(F.count("*").alias("lines")).where(F.col("lines") >= WEAK_DOCUMENTS)
-    tokens = lines.join(nodes.select("node", "lines"), "node").select("node", "lines", F.posexplode("hashes").alias("position", "token"))
-    agreed = tokens.groupBy("node", "lines", "position", "token").agg(F.count("*").alias("with_token")).where(2 * F.col("with_token") > F.col("lines"))
+    # Lines that many documents share are counted before a node's lines meet.
+    lines = found.where("node IS NOT NULL").select("node", "copy", "hashes").distinct().groupBy("node", "hashes").agg(F.count("*").alias("found"))
+    nodes = lines.groupBy("node").agg(F.sum("found").alias("lines")).where(F.col("lines") >= WEAK_DOCUMENTS)
+    tokens = lines.join(nodes, "node").select("node", "lines", "found", F.posexplode("hashes").alias("position", "token"))
+    agreed = tokens.groupBy("node", "lines", "position", "token").agg(F.sum("found").alias("with_token")).where(2 * F.col("with_token") > F.col("lines"))
     constants = agreed.groupBy("node").agg(F.collect_list(F.struct("position", "token")).alias("constants"))
     fits = F.forall("constants", lambda c: F.get("hashes", c["position"]) == c["token"])
     enough = (F.size("constants") >= MIN_CONSTANT) & (2 * F.size("constants") >= F.size("hashes"))
