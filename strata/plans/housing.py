@@ -333,7 +333,7 @@ def _regressor_job(spark: SparkSession, base: str, estimator) -> DataFrame:
 
 def _gbt_regressor() -> GBTRegressor:
     return GBTRegressor(
-        featuresCol="features", labelCol=TARGET, maxIter=300, stepSize=0.1, maxDepth=3, seed=SEED,
+        featuresCol="features", labelCol=TARGET, maxIter=300, stepSize=0.05, maxDepth=3, seed=SEED,
         checkpointInterval=10,
     )
 
@@ -424,18 +424,22 @@ def _classifier_predictions(estimator, train: DataFrame, test: DataFrame):
     return model, pred
 
 
-def logistic_classification(spark: SparkSession, base: str, c: float = 1.0) -> DataFrame:
-    """L2 logistic regression, BELOW the positive class: minimises
-    ``|w|^2 / 2 + C * sum log-loss`` over train rows, i.e. MLlib's mean
-    log-loss with ``regParam = 1 / (C n)`` and no internal standardisation."""
-    df, _ = prepare(spark, base)
+def _logistic(df: DataFrame, c: float = 1.0):
     train, test = _train_test(df)
     n = train.count()
     est = LogisticRegression(
         featuresCol="features", labelCol="y", regParam=1.0 / (c * n), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12, family="binomial",
     )
-    model, pred = _classifier_predictions(est, train, test)
+    return _classifier_predictions(est, train, test)
+
+
+def logistic_classification(spark: SparkSession, base: str, c: float = 1.0) -> DataFrame:
+    """L2 logistic regression, BELOW the positive class: minimises
+    ``|w|^2 / 2 + C * sum log-loss`` over train rows, i.e. MLlib's mean
+    log-loss with ``regParam = 1 / (C n)`` and no internal standardisation."""
+    df, _ = prepare(spark, base)
+    model, pred = _logistic(df, c)
     acc = pred.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     coef = model.coefficients.toArray()
     rows = [("intercept", float(model.intercept), float(acc))] + [
@@ -535,17 +539,21 @@ def feature_importance_table(spark: SparkSession, base: str) -> DataFrame:
     return _importance_rows(spark, model).orderBy("rank_desc")
 
 
-def gbt_classification(spark: SparkSession, base: str) -> DataFrame:
-    """Log-loss boosting, 100 rounds of depth-5 trees at step 0.05:
-    per-class report on the test rows."""
-    ensure_rdd_checkpoint_dir(spark)
-    df, _ = prepare(spark, base)
+def _boosted_classifier(df: DataFrame):
+    ensure_rdd_checkpoint_dir(df.sparkSession)
     train, test = _train_test(df)
     est = GBTClassifier(
         featuresCol="features", labelCol="y", maxIter=100, stepSize=0.05, maxDepth=5, seed=SEED,
         lossType="logistic", checkpointInterval=10,
     )
-    _, pred = _classifier_predictions(est, train, test)
+    return _classifier_predictions(est, train, test)
+
+
+def gbt_classification(spark: SparkSession, base: str) -> DataFrame:
+    """Log-loss boosting, 100 rounds of depth-5 trees at step 0.05:
+    per-class report on the test rows."""
+    df, _ = prepare(spark, base)
+    _, pred = _boosted_classifier(df)
     return _report(pred)
 
 
@@ -664,17 +672,22 @@ def knn_k_sweep(spark: SparkSession, base: str, max_k: int = 19) -> DataFrame:
 
 
 def classification_model_table(spark: SparkSession, base: str) -> DataFrame:
-    """Test accuracy and place of every house-value classifier."""
-    fitted = [
-        ("logistic", logistic_classification), ("tree", decision_tree_classification),
-        ("forest", forest_classification), ("gbt", gbt_classification),
-    ]
-    accuracy = {name: float(job(spark, base).first()["accuracy"]) for name, job in fitted}
+    """Test accuracy and place of every house-value classifier, all on the same
+    prepared rows; both k-nearest-neighbour votes come from one search."""
+    df, _ = prepare(spark, base)
+    predicted = {
+        "logistic": _logistic(df)[1], "tree": _tree(df)[1], "forest": _forest_classifier(df)[1], "gbt": _boosted_classifier(df)[1],
+    }
+    train, test = _train_test(pca_frame(df)[0])
+    nn = exact_knn(test, train, 18, ("pc1", "pc2"), ["pc1", "pc2"], "tract_id", payload=["label"])
+    voted = reliable_checkpoint(test.select("tract_id", "label").join(nn, "tract_id"))
     for k in (5, 18):
-        votes = knn_classification(spark, base, k).agg(F.count("*").alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("right")).first()
-        accuracy[f"knn_{k}"] = float(votes["right"])
-    order = sorted(accuracy, key=lambda name: (-accuracy[name], name))
-    rows = [(name, accuracy[name], votes["n"], place) for place, name in enumerate(order, start=1)]
+        predicted[f"knn_{k}"] = voted.select("label", majority_vote(F.col("neighbours"), "label", k, BELOW, ABOVE).alias("predicted"))
+    right = F.avg((F.col("label") == F.col("predicted")).cast("double"))
+    accuracy = {name: rows.agg(right).first()[0] for name, rows in predicted.items()}
+    test_rows = test.count()
+    order = sorted(accuracy, key=lambda name: (-(accuracy[name] or 0.0), name))
+    rows = [(name, accuracy[name], test_rows, place) for place, name in enumerate(order, start=1)]
     return spark.createDataFrame(rows, "method string, accuracy double, test_rows bigint, place int")
 
 
