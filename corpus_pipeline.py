@@ -45,8 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents holding an item of the benchmark."""
-    leaks = staged(contained_items(docs, read_table(spark, base, "benchmark")).select("doc_id").distinct(), "pipeline")
+    """Drop documents holding an item of the benchmark.
+
+    Items of fewer than five words are phrases that clean documents use too, so
+    they drop nothing.
+    """
+    items = read_table(spark, base, "benchmark").where(F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")) >= 5)
+    leaks = staged(contained_items(docs, items).select("doc_id").distinct(), "pipeline")
     return docs.join(leaks, "doc_id", "left_anti")
 
 

@@ -1,5 +1,7 @@
 import datetime as dt
+import re
 
+from strata.llm import decontamination
 from strata.llm.decontamination import contained_items
 from strata.llm.html_extraction import host_wrappers, main_texts
 from strata.llm.line_dedup import drop_recurring_lines
@@ -15,11 +17,32 @@ def test_benchmark_items_in_long_and_changed_texts(spark):
          (4, None, 0), (5, "", 0), (6, " ".join(PASSAGE.split()[:15]), 0), (7, " ".join(PASSAGE.split()[:27]), 0)],
         "doc_id bigint, text string, item_id int",
     )
-    items = spark.createDataFrame([(10, PASSAGE), (10, PASSAGE), (11, "too short"), (12, None), (None, PASSAGE)], "item_id bigint, text string")
+    items = spark.createDataFrame([(10, PASSAGE), (10, PASSAGE), (11, "not there"), (12, None), (None, PASSAGE)], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id) for r in contained_items(docs, items).collect()} == {(1, 10), (2, 10), (7, 10)}
     assert contained_items(docs, items.where("false")).count() == 0
 
 
+def test_short_items_are_found_as_whole_sequences(spark):
+    docs = spark.createDataFrame(
+        [(1, "So, what is the CAPITAL of it?"), (2, "what is a capital"), (3, "capital"), (4, "the capital what is"), (5, None), (6, " ")],
+        "doc_id bigint, text string",
+    )
+    items = [(1, "What is the capital"), (2, "capital"), (3, "is the"), (4, "..."), (5, "capital!"), (6, "what is the capital of it")]
+    found = contained_items(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    words = lambda text: re.findall("[a-z]+", (text or "").lower())
+    holds = lambda text, item: any(words(text)[i : i + len(item)] == item for i in range(len(words(text))))
+    expected = {(d.doc_id, i) for d in docs.collect() for i, item in items if words(item) and holds(d.text, words(item))}
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected) and (1, 1) in expected
+
+
+def test_every_block_of_items_is_searched_for(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    docs = spark.createDataFrame([(i, f"before {text(i)} after") for i in range(5)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(i, text(i)) for i in range(5)], "item_id bigint, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contained_items(docs, items).collect()) == [(i, i) for i in range(5)]
+
+
 def test_recurring_templates_are_dropped_and_copies_are_not(spark):
     rows = [(d, f"intro {d} of text\nPage {d} of 99 in all\nown line number {'x' * d}", "t") for d in range(1, 6)]
     rows += [(d, "same opening words\nsame middle words here\nsame closing words", "t") for d in range(10, 16)]
