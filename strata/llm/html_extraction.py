@@ -2,11 +2,17 @@
 
 A page becomes a stream of element and text tokens in which neighbouring
 elements, or short runs of them, with the same structure are folded into one
-repeated group.  The distinct streams of a host are aligned one after the
-other into a wrapper: a union-free regular expression whose parts are tokens,
-repeated groups, text slots and, where streams differ, optional groups.  Each
-slot of the wrapper is article text or not by the weight of the pages behind
-it, and the slots of every page take their verdict from the wrapper.
+repeated group.  The distinct streams of a host are aligned into a wrapper: a
+union-free regular expression whose parts are tokens, repeated groups, text
+slots and, where streams differ, optional groups.  Small groups of streams are
+aligned first and their wrappers then merged in rounds, so no task holds a
+whole host.  Each slot of the wrapper is article text or not by the weight of
+the pages behind it, and the slots of every page take their verdict from the
+wrapper.
+
+Of the article text, what varies from page to page is content.  A text that
+most pages of a host have in common is a constant of its template, however it
+is marked up, and is left out.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 from html import unescape
 
 import pyarrow as pa
@@ -44,6 +51,10 @@ APART_WORDS = frozenset(
 )
 MAIN_WORDS = frozenset("article content entry main post story".split())
 LONGEST_GROUP = 4
+#: Streams or wrappers that one task aligns.
+ALIGNED_TOGETHER = 64
+#: Different pages that must share a text before it can be template text.
+MIN_TEMPLATE_PAGES = 5
 
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -189,10 +200,14 @@ class Wrapper:
     """Tokens of aligned streams, which of them are optional, and the pages
     that count for and against each text slot."""
 
-    def __init__(self):
-        self.tokens: list[str] = []
-        self.optional: list[bool] = []
-        self.votes: list[int] = []
+    def __init__(self, tokens: list[str], optional: list[bool], votes: list[int]):
+        self.tokens, self.optional, self.votes = tokens, optional, votes
+
+    @classmethod
+    def of_stream(cls, stream: list[str], pages: int) -> Wrapper:
+        roles = iter(slot_roles(stream))
+        votes = [(pages if next(roles) else -pages) if token == "#" else 0 for token in stream]
+        return cls(stream, [False] * len(stream), votes)
 
     def align(self, stream: list[str]) -> list[int | None]:
         """The wrapper's position of each token of the stream."""
@@ -201,25 +216,26 @@ class Wrapper:
             places[b : b + size] = range(a, a + size)
         return places
 
-    def generalise(self, stream: list[str], pages: int) -> None:
-        """Take a stream in: what only one side has becomes optional."""
-        places, roles = self.align(stream), iter(slot_roles(stream))
-        votes = [(pages if next(roles) else -pages) if token == "#" else 0 for token in stream]
-        tokens, optional, counted, at = [], [], [], 0
-        for token, place, vote in zip([*stream, ""], [*places, len(self.tokens)], [*votes, 0]):
-            if place is not None:
-                tokens += self.tokens[at:place]
-                optional += [True] * (place - at)
-                counted += self.votes[at:place]
-                at = place + 1
-            if token:
-                tokens.append(token)
-                optional.append(bool(self.tokens) and place is None or place is not None and self.optional[place])
-                counted.append(vote + (self.votes[place] if place is not None else 0))
-        self.tokens, self.optional, self.votes = tokens, optional, counted
-
-    def expression(self) -> str:
-        return " ".join(f"({token})?" if optional else token for token, optional in zip(self.tokens, self.optional))
+    def merge(self, other: Wrapper) -> Wrapper:
+        """A wrapper of both sides' pages: what only one side has is optional."""
+        merged, at = [], 0
+        own = list(zip(self.tokens, self.optional, self.votes))
+        for place, token, optional, votes in zip(self.align(other.tokens), other.tokens, other.optional, other.votes):
+            if place is None:
+                merged.append((token, True, votes))
+                continue
+            merged += [(t, True, v) for t, _, v in own[at:place]]
+            merged.append((token, optional or self.optional[place], votes + self.votes[place]))
+            at = place + 1
+        merged += [(t, True, v) for t, _, v in own[at:]]
+        return Wrapper(*map(list, zip(*merged))) if merged else self
+
+    def verdicts(self, stream: list[str]) -> list[bool]:
+        """Whether each text slot of a stream is article text.  A slot on which
+        the host's pages are divided goes by the stream itself."""
+        own = iter(slot_roles(stream))
+        votes = [(self.votes[place] if place is not None else 0, next(own)) for token, place in zip(stream, self.align(stream)) if token == "#"]
+        return [vote > 0 or (vote == 0 and alone) for vote, alone in votes]
 
 
 def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,26 +255,42 @@ def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _wrapper_of(table: pa.Table) -> tuple[Wrapper, list[tuple[bytes, list[str]]]]:
-    rows = sorted(zip(*(table.column(n).to_pylist() for n in ("pages", "stream_key", "stream"))), key=lambda r: (-r[0], r[1]))
-    wrapper, streams = Wrapper(), []
-    for pages, key, stream in rows:
-        streams.append((key, stream.split("\n") if stream else []))
-        wrapper.generalise(streams[-1][1], pages)
-    return wrapper, streams
-
-
-def _verdicts(table: pa.Table) -> pa.Table:
-    wrapper, streams = _wrapper_of(table)
-    article = []
-    for _, stream in streams:
-        places, own = wrapper.align(stream), iter(slot_roles(stream))
-        votes = [(wrapper.votes[place] if place is not None else 0, next(own)) for token, place in zip(stream, places) if token == "#"]
-        article.append([vote > 0 or (vote == 0 and alone) for vote, alone in votes])
-    return pa.table(
-        {"host": [table.column("host")[0].as_py()] * len(streams), "stream_key": [key for key, _ in streams], "article": article},
-        schema=pa.schema([("host", pa.string()), ("stream_key", pa.binary()), ("article", pa.list_(pa.bool_()))]),
-    )
+_WRAPPERS = "host string, part bigint, pages bigint, tokens string, optional array<boolean>, votes array<bigint>"
+_WRAPPERS_ARROW = pa.schema(
+    [("host", pa.string()), ("part", pa.int64()), ("pages", pa.int64()), ("tokens", pa.string()),
+     ("optional", pa.list_(pa.bool_())), ("votes", pa.list_(pa.int64()))]
+)
+_VERDICTS = "host string, stream_key binary, article array<boolean>"
+_VERDICTS_ARROW = pa.schema([("host", pa.string()), ("stream_key", pa.binary()), ("article", pa.list_(pa.bool_()))])
+
+
+def _tokens(stream: str) -> list[str]:
+    return stream.split("\n") if stream else []
+
+
+def _single_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            wrapper = Wrapper.of_stream(_tokens(row["tokens"]), row["pages"])
+            rows.append({**row, "optional": wrapper.optional, "votes": wrapper.votes})
+        yield pa.RecordBatch.from_pylist(rows, schema=_WRAPPERS_ARROW)
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    """One wrapper for all wrappers of a group, those of most pages first."""
+    rows = sorted(table.to_pylist(), key=lambda row: (-row["pages"], row["tokens"]))
+    wrapper = reduce(Wrapper.merge, (Wrapper(_tokens(row["tokens"]), row["optional"], row["votes"]) for row in rows))
+    merged = {"tokens": "\n".join(wrapper.tokens), "optional": wrapper.optional, "votes": wrapper.votes}
+    return pa.Table.from_pylist([{**rows[0], "pages": sum(row["pages"] for row in rows), **merged}], schema=_WRAPPERS_ARROW)
+
+
+def _stream_verdicts(streams: pa.Table, wrappers: pa.Table) -> pa.Table:
+    """Verdicts of a group of streams from their host's wrapper."""
+    found = wrappers.to_pylist()[0]
+    wrapper = Wrapper(_tokens(found["tokens"]), found["optional"], found["votes"])
+    rows = [{**row, "article": wrapper.verdicts(_tokens(row["stream"]))} for row in streams.to_pylist()]
+    return pa.Table.from_pylist(rows, schema=_VERDICTS_ARROW)
 
 
 _STREAMS = "page_id bigint, url string, host string, stream_key binary, stream string, texts array<string>, slots array<int>"
@@ -271,13 +303,40 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _distinct_streams(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy("host", "stream_key").agg(F.any_value("stream").alias("stream"), F.count("*").alias("pages"))
+    """The streams of each host, dealt to parts of about ALIGNED_TOGETHER."""
+    streams = parsed.groupBy("host", "stream_key").agg(F.any_value("stream").alias("stream"), F.count("*").alias("pages"))
+    streams = staged(streams, "html-extraction")
+    parts = streams.groupBy("host").agg(F.ceil(F.count("*") / ALIGNED_TOGETHER).alias("parts"))
+    return streams.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("stream_key"), "parts")).drop("parts")
+
+
+def _merged_wrappers(streams: DataFrame) -> DataFrame:
+    """One wrapper for each host, merged in rounds."""
+    wrappers = streams.select("host", "part", "pages", F.col("stream").alias("tokens")).mapInArrow(_single_wrappers, _WRAPPERS)
+    while True:
+        wrappers = staged(wrappers.groupBy("host", "part").applyInArrow(_merged, _WRAPPERS), "html-extraction")
+        if not wrappers.agg(F.max("part")).first()[0]:
+            return wrappers
+        wrappers = wrappers.withColumn("part", F.floor(F.col("part") / ALIGNED_TOGETHER))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """The wrapper of each host's pages as an expression: host, wrapper."""
-    write = lambda table: pa.table({"host": [table.column("host")[0].as_py()], "wrapper": [_wrapper_of(table)[0].expression()]})
-    return _distinct_streams(_parsed(pages)).groupBy("host").applyInArrow(write, "host string, wrapper string")
+    wrappers = _merged_wrappers(_distinct_streams(_parsed(pages)))
+    written = F.zip_with(F.split("tokens", "\n"), "optional", lambda token, optional: F.when(optional, F.concat(F.lit("("), token, F.lit(")?"))).otherwise(token))
+    return wrappers.select("host", F.array_join(written, " ").alias("wrapper"))
+
+
+def _template_texts(articles: DataFrame) -> DataFrame:
+    """Texts (as hashes) that most pages of a host have: host, constants.
+
+    Pages with the same article count once.
+    """
+    pages = articles.select("host", F.xxhash64("texts").alias("page"), F.transform("texts", lambda text: F.xxhash64(text)).alias("texts")).distinct()
+    totals = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_TEMPLATE_PAGES)
+    found = pages.select("host", F.explode(F.array_distinct("texts")).alias("text")).groupBy("host", "text").agg(F.count("*").alias("found"))
+    common = found.where(F.col("found") >= MIN_TEMPLATE_PAGES).join(totals, "host").where(2 * F.col("found") > F.col("pages"))
+    return common.groupBy("host").agg(F.collect_list("text").alias("constants"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -287,17 +346,25 @@ def main_texts(pages: DataFrame) -> DataFrame:
     space, and blocks are joined by one space in page order.  A null or empty
     html, and a page without article text, gives an empty text.  Pages without
     a host in their URL are taken as one host.  Other columns of ``pages`` may
-    have any name and are not returned.  Pages are parsed twice and never
-    shuffled while the verdicts, one row per host and page structure, are small
-    enough to be sent to all tasks.
+    have any name and are not returned.
+
+    A block that more than half of a host's different articles hold, five at
+    least, is template text and left out.  Where such blocks are more than half
+    of an article, it is a variant of other articles and keeps them.
     """
     parsed = _parsed(pages)
-    verdicts = staged(
-        _distinct_streams(parsed).groupBy("host").applyInArrow(_verdicts, "host string, stream_key binary, article array<boolean>"),
-        "html-extraction",
-    )
+    streams = _distinct_streams(parsed)
+    groups = streams.select("host", F.col("part").alias("group")).distinct()
+    wrappers = _merged_wrappers(streams).join(groups, "host")
+    own = streams.select("host", "part", "stream_key", "stream").groupBy("host", "part")
+    verdicts = staged(own.cogroup(wrappers.groupBy("host", "group")).applyInArrow(_stream_verdicts, _VERDICTS), "html-extraction")
     kept = F.filter("texts", lambda text, i: F.get("article", F.get("slots", i)))
-    texts = parsed.drop("stream").join(verdicts, ["host", "stream_key"], "left").select(
-        "page_id", "url", F.coalesce(F.array_join(kept, " "), F.lit("")).alias("text")
+    articles = parsed.drop("stream").join(verdicts, ["host", "stream_key"], "left")
+    articles = staged(articles.select("page_id", "url", "host", F.coalesce(kept, F.array()).alias("texts")), "html-extraction")
+    templates = staged(_template_texts(articles), "html-extraction")
+    varying = F.filter("texts", lambda text: ~F.array_contains("constants", F.xxhash64(text)))
+    texts = articles.join(templates, "host", "left").select(
+        "page_id", "url", F.array_join("texts", " ").alias("whole"), F.when(F.col("constants").isNotNull(), F.array_join(varying, " ")).alias("varying")
     )
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    text = F.when(2 * F.length("varying") >= F.length("whole"), F.col("varying")).otherwise(F.col("whole"))
+    return texts.select("page_id", "url", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))

@@ -1,7 +1,7 @@
 import datetime as dt
 import re
 
-from strata.llm import decontamination
+from strata.llm import decontamination, html_extraction
 from strata.llm.decontamination import contained_items
 from strata.llm.html_extraction import host_wrappers, main_texts
 from strata.llm.line_dedup import drop_recurring_lines
@@ -99,6 +99,38 @@ def test_article_text_without_what_surrounds_it(spark):
     assert "<article>" in {r.host: r.wrapper for r in host_wrappers(pages).collect()}["h.example"]
 
 
+def _words(seed, n):
+    return " ".join(f"w{(seed * 7919 + i * 104729) % 9973}" for i in range(n))
+
+
+def test_template_text_is_learnt_from_the_pages(spark, monkeypatch):
+    # made-up templates without any telling element or name
+    monkeypatch.setattr(html_extraction, "ALIGNED_TOGETHER", 4)
+    templates = {
+        "a.example": "<div>Welcome to our site</div><div><h1>{title}</h1>{body}</div><div>All rights reserved</div>",
+        "b.example": "<table><tr><td>Our other offers<td>{title}<p>{body}</table><span>Made by us</span>",
+        "c.example": "<article><p>Read this first</p><h2>{title}</h2>{body}</article>",
+    }
+    rows, expected = [], {}
+    for h, (host, template) in enumerate(templates.items()):
+        for i in range(40):
+            # pages differ in structure: every one has its own order of elements
+            parts = [(("p", "pre", "blockquote")[(i // 3**k) % 3], _words(1000 * h + 10 * i + k, 12)) for k in range(4)]
+            title = f"Title {h} {i}"
+            rows.append((100 * h + i, f"https://{host}/{i}", template.format(title=title, body="".join(f"<{e}>{t}</{e}>" for e, t in parts))))
+            expected[100 * h + i] = " ".join([title, *(t for _, t in parts)])
+    # variants of one article: one paragraph of each differs
+    shared = [_words(5000 + k, 30) for k in range(4)]
+    for i in range(10):
+        texts = [*shared, _words(6000 + i, 20)]
+        rows.append((900 + i, f"https://d.example/{i}", "".join(f"<p>{t}</p>" for t in texts)))
+        expected[900 + i] = " ".join(texts)
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(pages).collect()} == expected
+    assert host_wrappers(pages).count() == 4
+    assert main_texts(pages.where("false")).count() == 0
+
+
 def test_lists_hold_from_their_date_until_taken_off(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     entries = spark.createDataFrame(
