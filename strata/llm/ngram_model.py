@@ -130,7 +130,7 @@ def _stored(batches: Iterable[pa.RecordBatch], folder: str, bits: int) -> Iterat
             first = np.flatnonzero(np.append(True, history[1:] != history[:-1]))
             follow = lambda hit: np.add.reduceat(hit.astype(np.uint32), first)
             _save(
-                folder, f"history-{shard}", keys=history[first].astype(np.uint32), total=np.add.reduceat(sums, first).astype(np.uint32),
+                folder, f"history-{shard}", keys=history[first].astype(np.uint32), total=np.add.reduceat(sums, first),
                 followed=np.stack([follow(sums == 1), follow(sums == 2), follow(sums > 2)], axis=1),
             )
             for row in _by_shard("second", *_combined(merged << _HALF), bits):
@@ -167,10 +167,12 @@ class Discounts:
 
 @dataclass
 class BigramModel:
-    """A stored model: its folder, the shards' bits and corpus totals."""
+    """A stored model: its folder, the shards' bits, which shards of each kind
+    have counts, and corpus totals."""
 
     folder: str
     bits: int
+    filled: dict[str, np.ndarray]
     tokens: int
     vocabulary: int
     pairs: int
@@ -185,10 +187,9 @@ class BigramModel:
         cuts = np.append(np.searchsorted(wanted, edges), len(wanted))
         for shard in np.flatnonzero(np.diff(cuts)):
             a, b = cuts[shard], cuts[shard + 1]
-            stored = _shard(self.folder, f"{kind}-{shard}", ("keys", *parts))
-            if stored is None:
+            if not self.filled[kind][shard]:
                 continue
-            keys, *values = stored
+            keys, *values = _shard(self.folder, f"{kind}-{shard}", ("keys", *parts))
             own = (wanted[a:b] >> _HALF).astype(np.uint32) if keys.dtype == np.uint32 else wanted[a:b]
             at = np.searchsorted(keys, own)
             found = keys[np.minimum(at, len(keys) - 1)] == own
@@ -226,10 +227,8 @@ class BigramModel:
 
 
 @lru_cache(maxsize=4096)
-def _shard(folder: str, name: str, parts: tuple[str, ...]) -> list[np.ndarray] | None:
-    """A shard's arrays, mapped into memory; None if nothing fell into it."""
-    if not os.path.exists(os.path.join(folder, f"{name}-keys.npy")):
-        return None
+def _shard(folder: str, name: str, parts: tuple[str, ...]) -> list[np.ndarray]:
+    """A shard's arrays, mapped into memory; an error if a file is missing."""
     load = lambda path: np.load(path, mmap_mode="r" if os.path.getsize(path) > 4096 else None)
     return [load(os.path.join(folder, f"{name}-{part}.npy")) for part in parts]
 
@@ -256,17 +255,22 @@ def fit_bigram_model(documents: DataFrame) -> BigramModel:
     first.write.partitionBy("kind").parquet(path)
     first = documents.sparkSession.read.schema(_SUMMARY).parquet(path)
     second = stored(first.where("kind = 'second'").select("kind", "shard", "keys", "counts"))
-    totals = [F.sum("distinct").alias("distinct"), F.sum("total").alias("total"), *(F.sum(F.col("once")[k]).alias(f"n{k}") for k in range(4))]
+    totals = [F.sum("distinct").alias("distinct"), F.sum("total").alias("total"), F.collect_set("shard").alias("shards")]
+    totals += (F.sum(F.col("once")[k]).alias(f"n{k}") for k in range(4))
     found = {r.kind: r for r in first.where("kind != 'second'").groupBy("kind").agg(*totals).collect()}
     found |= {r.kind: r for r in second.groupBy("kind").agg(*totals).collect()}
+    filled = {kind: np.zeros(2**bits, bool) for kind in ("words", "pairs", "second")}
+    for kind, row in found.items():
+        filled[kind][row.shards] = True
+    filled["history"] = filled["pairs"]
     if not found:
-        return BigramModel(folder, bits, 0, 0, 0, Discounts.of([0] * 4), Discounts.of([0] * 4), 1.0)
+        return BigramModel(folder, bits, filled, 0, 0, 0, Discounts.of([0] * 4), Discounts.of([0] * 4), 1.0)
     once = {kind: [row[f"n{k}"] for k in range(4)] for kind, row in found.items()}
     seconds, discounts = found["second"], Discounts.of(once["second"])
     more = seconds.distinct - once["second"][0] - once["second"][1]
     spare = float(np.dot(discounts.steps, [*once["second"][:2], more])) / seconds.total
     return BigramModel(
-        folder, bits, found["words"].total, found["words"].distinct, found["pairs"].distinct, Discounts.of(once["pairs"]), discounts, spare
+        folder, bits, filled, found["words"].total, found["words"].distinct, found["pairs"].distinct, Discounts.of(once["pairs"]), discounts, spare
     )
 
 

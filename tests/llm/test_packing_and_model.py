@@ -3,12 +3,14 @@ import os
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from strata.llm.ngram_model import fit_bigram_model, score_texts
+from strata.llm.ngram_model import _stored, fit_bigram_model, score_texts
 from strata.llm.packing import pack_documents
 
 # Made-up texts: runs of white space, special-token text, accents, empty and null.
@@ -79,8 +81,23 @@ def test_probabilities_sum_to_one(spark):
     model = fit_bigram_model(docs)
     # one-word texts: P(w | start) * P(end | w); the unseen word stands for all others
     from strata.llm.ngram_model import _tokens as hashed
-    import pyarrow as pa
 
     words = ["a", "b", "c", "d", "", "unseen"]
     first = [10 ** model.log_probabilities(*hashed(pa.array([w])))[0] for w in words]
     assert sum(first) == pytest.approx(1)
+
+
+def test_a_lost_model_file_is_an_error(spark):
+    docs = _documents(spark)
+    model = fit_bigram_model(docs)
+    # no file of this folder exists, as if it weren't shared
+    with pytest.raises(Exception, match="No such file"):
+        score_texts(docs, replace(model, folder=model.folder + "-lost")).collect()
+
+
+def test_totals_beyond_32_bits(tmp_path):
+    # made-up counts: one word is followed by another eight billion times
+    pair = np.array([5 << 32 | 7], np.uint64).tobytes()
+    row = {"kind": "pairs", "shard": 0, "keys": pair, "counts": np.array([2**32 - 1], np.uint32).tobytes()}
+    list(_stored([pa.RecordBatch.from_pylist([row, row])], str(tmp_path), 0))
+    assert np.load(tmp_path / "history-0-total.npy").tolist() == [2 * (2**32 - 1)]
