@@ -10,8 +10,11 @@ and about one suffix in seventeen is sampled.
 1. Sampled suffixes are sorted by seed, then by all the bytes that a string
    of ``length`` around the seed can reach.  Where these are equal, all but
    the first document's are repeats.
-2. Seeds followed or preceded by different bytes are the edges of repeats.
-   Only for those the bytes themselves are sorted, one string after another.
+2. Seeds followed or preceded by different bytes may be the edges of repeats.
+   A string of ``length`` bytes reaches at least half of what it has beside the
+   seed on one side, so two documents can share one only if they share the seed
+   with that many bytes before it or after it.  Only for those the bytes
+   themselves are sorted, one string after another.
 
 Seeds and strings are compared by hashes of 40 to 64 bits.
 """
@@ -30,14 +33,16 @@ from strata.llm.staging import staged
 from strata.llm.words import _CODES, _powers, flat_bytes, mixed, text_slices
 
 SEED = 16
-#: Text bytes whose samples make one shard, and samples a task sorts before it sends them on.
-SHARD_BYTES, COMBINED_SAMPLES = 6_000_000, 400_000
+#: Text bytes whose samples make one shard, and samples a task sorts before it sends them on, without and with their bytes.
+SHARD_BYTES, COMBINED_SAMPLES, COMBINED_EDGES = 6_000_000, 400_000, 100_000
 #: Text bytes sampled at a time, and samples whose bytes are compared at a time.
 SLICE_BYTES, COMPARED_SAMPLES = 500_000, 10_000
 _HIGH = np.uint64(2**64 - 2**24)
+#: Hashes of the bytes before and after a seed have 24 bits each, as they are compared among equal seeds.
+_BEFORE, _AFTER = np.uint64((2**24 - 1) << 40), np.uint64((2**24 - 1) << 16)
 
-_SHARDED = "shard int, seeds binary, reach binary, owners binary, owner_at binary, places binary, bytes binary"
-_SHARDED_ARROW = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("seeds", "reach", "owners", "owner_at", "places", "bytes"))])
+_SHARDED = "shard int, seeds binary, reach binary, sides binary, owners binary, owner_at binary, places binary, bytes binary"
+_SHARDED_ARROW = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("seeds", "reach", "sides", "owners", "owner_at", "places", "bytes"))])
 _SPANS = "doc_id bigint, start bigint, stop bigint, edge bigint"
 _SPANS_ARROW = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "stop", "edge")])
 
@@ -67,7 +72,7 @@ class Samples:
         self.data, self.bounds = flat_bytes(column)
         self.length = length
         blocks = [self._block(first) for first in range(0, max(len(self.data), 1), SLICE_BYTES)]
-        self.seeds, self.reach, self.at, self.text, self.start, self.stop = (np.concatenate(c) for c in zip(*blocks))
+        self.seeds, self.reach, self.sides, self.at, self.text, self.start, self.stop = (np.concatenate(c) for c in zip(*blocks))
         self.origin = self.bounds[self.text]
 
     def _block(self, first: int) -> tuple[np.ndarray, ...]:
@@ -78,7 +83,7 @@ class Samples:
         low, high = max(first - 2 * length, 0), min(first + SLICE_BYTES + 2 * length, len(self.data))
         data, bounds, n = self.data[low:high], np.clip(self.bounds, low, high) - low, high - low
         if n < length:
-            return *(np.empty(0, np.uint64),) * 2, *(np.empty(0, np.int64),) * 4
+            return *(np.empty(0, np.uint64),) * 3, *(np.empty(0, np.int64),) * 4
         up, down = _powers(n)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_CODES[data] * up[:n], out=sums[1:])
@@ -91,8 +96,12 @@ class Samples:
         text = text[at]
         start, stop = np.maximum(at - (length - SEED), bounds[text]), np.minimum(at + length, bounds[text + 1])
         reach = mixed(mixed((sums[stop] - sums[start]) * down[start]) + (at - start).astype(np.uint64))
+        side = (length - SEED + 1) // 2
+        ahead, behind = np.minimum(at + SEED, stop), np.maximum(at - side, start)
+        before = np.where(at - side >= start, mixed((sums[at] - sums[behind]) * down[behind]) & _BEFORE | np.uint64(1 << 40), 0)
+        after = np.where(ahead + side <= stop, mixed((sums[np.minimum(ahead + side, stop)] - sums[ahead]) * down[ahead]) >> np.uint64(24) & _AFTER | np.uint64(1 << 16), 0)
         # Sampled hashes are small ones; mixed again, they fill all shards alike.
-        return mixed(seeds[at]), reach, at + low, text, start + low, stop + low
+        return mixed(seeds[at]), reach, before | after, at + low, text, start + low, stop + low
 
     def strings(self, chosen: np.ndarray) -> np.ndarray:
         """The bytes within reach of the chosen samples, zero beyond their text."""
@@ -105,7 +114,7 @@ def _edge_keys(documents: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mixed(mixed(documents.astype(np.uint64)) + places.astype(np.uint64))
 
 
-def _sharded(bits: int, seeds, reach, documents, places, strings=None) -> Iterator[pa.RecordBatch]:
+def _sharded(bits: int, seeds, reach, documents, places, sides=None, strings=None) -> Iterator[pa.RecordBatch]:
     """Samples in order of their seeds, a row for each shard."""
     edges = np.arange(2**bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64)
     cuts = np.append(np.searchsorted(seeds, edges), len(seeds))
@@ -114,6 +123,7 @@ def _sharded(bits: int, seeds, reach, documents, places, strings=None) -> Iterat
         owners, owner_at = np.unique(documents[own], return_inverse=True)
         columns = [seeds[own] & _HIGH, reach[own] & _HIGH, owners, owner_at.astype(np.uint32), places[own].astype(np.uint32)]
         row = [[int(shard)], *([_planes(c)] for c in columns), [None if strings is None else strings[own].tobytes()]]
+        row.insert(3, [None if sides is None else _planes(sides[own])])
         yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, _SHARDED_ARROW)], schema=_SHARDED_ARROW)
 
 
@@ -127,27 +137,43 @@ def _firsts(seeds: np.ndarray, reach: np.ndarray, documents: np.ndarray) -> tupl
     return order, d == np.repeat(np.minimum.reduceat(d, at), np.diff(np.append(at, len(d)))), new
 
 
+def _beside(seeds: np.ndarray, sides: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Which samples share the seed and the bytes on one side of it with another document."""
+    shared = np.zeros(len(seeds), bool)
+    for side in (_BEFORE, _AFTER):
+        known = np.flatnonzero(sides & side)
+        if len(known):
+            keys = mixed(seeds[known] ^ mixed(sides[known] & side))
+            order = np.argsort(keys)
+            keys, known = keys[order], known[order]
+            at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            owner = documents[known]
+            several = np.minimum.reduceat(owner, at) != np.maximum.reduceat(owner, at)
+            shared[known] |= np.repeat(several, np.diff(np.append(at, len(owner))))
+    return shared
+
+
 def _sampled(batches: Iterable[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Samples combined over many texts: those that a smaller document of the
     same task has already are sent on only as repeats (a row without reach)."""
     held: list[tuple[np.ndarray, ...]] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
-        seeds, reach, documents, places = (np.concatenate(c) for c in zip(*held))
+        seeds, reach, sides, documents, places = (np.concatenate(c) for c in zip(*held))
         held.clear()
         if not len(seeds):
             return
         order, first, _ = _firsts(seeds & _HIGH, reach & _HIGH, documents)
         kept, repeats = order[first], order[~first]
-        yield from _sharded(bits, seeds[kept], reach[kept], documents[kept], places[kept])
+        yield from _sharded(bits, seeds[kept], reach[kept], documents[kept], places[kept], sides[kept])
         if len(repeats):
-            row = [[int(seeds[0]) % 2**bits], [None], [None], [_planes(documents[repeats])], [None], [_planes(places[repeats].astype(np.uint32))], [None]]
+            row = [[int(seeds[0]) % 2**bits], [None], [None], [None], [_planes(documents[repeats])], [None], [_planes(places[repeats].astype(np.uint32))], [None]]
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, _SHARDED_ARROW)], schema=_SHARDED_ARROW)
 
     for batch in text_slices(batches, "text", SLICE_BYTES):
         samples = Samples(batch.column("text"), length)
         if len(samples.at):
-            held.append((samples.seeds, samples.reach, batch.column("doc_id").to_numpy()[samples.text], samples.at - samples.origin))
+            held.append((samples.seeds, samples.reach, samples.sides, batch.column("doc_id").to_numpy()[samples.text], samples.at - samples.origin))
         if sum(len(h[0]) for h in held) >= COMBINED_SAMPLES:
             yield from flush()
     if held:
@@ -191,26 +217,40 @@ def _compared(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         if not rows["seeds"]:
             continue
         seeds, reach, documents, places = _joined(rows)
+        sides = np.concatenate([_unplaned(x, np.uint64) for x in rows["sides"]])
         order, first, new = _firsts(seeds, reach, documents)
         seeds, documents, places = seeds[order], documents[order], places[order]
         group = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
         several = np.repeat(np.add.reduceat(new.astype(np.int64), group) > 1, np.diff(np.append(group, len(seeds))))
         yield _spans(documents[~first], places[~first] - (length - SEED), places[~first] + length)
-        edge = first & several
+        edge = np.flatnonzero(first & several)
+        edge = edge[_beside(seeds[edge], sides[order][edge], documents[edge])]
         yield _spans(documents[edge], places[edge], places[edge], _edge_keys(documents[edge], places[edge]))
 
 
 def _edges(batches: Iterable[pa.RecordBatch], length: int, bits: int, filled: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Samples at an edge with the bytes within their reach."""
+    """Samples at an edge with the bytes within their reach, combined over many
+    texts, as each shard gets a row of every lot that is sent on."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        seeds, before, documents, places, strings = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        order = np.argsort(seeds, kind="stable")
+        yield from _sharded(bits, seeds[order], before[order], documents[order], places[order], strings=strings[order])
+
     for batch in text_slices(batches, "text", SLICE_BYTES):
         samples = Samples(batch.column("text"), length)
         if not len(samples.at):
             continue
         documents, places = batch.column("doc_id").to_numpy()[samples.text], samples.at - samples.origin
         chosen = np.flatnonzero(may_contain(filled, _edge_keys(documents, places)))
-        chosen = chosen[np.argsort(samples.seeds[chosen], kind="stable")]
         before = (samples.at - samples.start)[chosen].astype(np.uint64) << np.uint64(40) | (samples.stop - samples.at)[chosen].astype(np.uint64) << np.uint64(24)
-        yield from _sharded(bits, samples.seeds[chosen], before, documents[chosen], places[chosen], samples.strings(chosen))
+        held.append((samples.seeds[chosen], before, documents[chosen], places[chosen], samples.strings(chosen)))
+        if sum(len(h[0]) for h in held) >= COMBINED_EDGES:
+            yield from flush()
+    if held:
+        yield from flush()
 
 
 def _edge_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

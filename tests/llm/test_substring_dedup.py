@@ -1,6 +1,8 @@
 import random
 
-from strata.llm.substring_dedup import remove_repeated_strings
+import pyarrow as pa
+
+from strata.llm.substring_dedup import _compared, _sampled, remove_repeated_strings
 
 
 def _expected(texts, length):
@@ -29,3 +31,16 @@ def test_removal_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_strings(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_bytes_are_compared_only_where_documents_share_enough(spark):
+    # Made-up texts: one passage of 26 bytes in all of them can't make a string
+    # of 50 bytes that two share; one of 50 bytes in two of them can.
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    short, long = noise(26), noise(50)
+    texts = {d: noise(60) + short + noise(60) for d in range(200)} | {d: noise(60) + long + noise(60) for d in (200, 201)}
+    columns = [pa.array(list(texts), pa.int64()), pa.array(list(texts.values()))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text"])
+    edges = [d for rows in _compared(_sampled([batch], 50, 0), 50) for d, e in zip(*map(pa.Array.to_pylist, (rows["doc_id"], rows["edge"]))) if e]
+    assert set(edges) == {200, 201}
