@@ -39,3 +39,9 @@ def test_importances_are_shares_in_order(spark, sf001):
 @pytest.mark.xfail(strict=True, reason="r2 0.714 on these 800 train rows, where boosting with exact thresholds reaches 0.779; met on ten times the rows")
 def test_boosting_is_no_worse_than_least_squares(spark, sf001):
     assert h.gbt_regression(spark, sf001).first()["r2"] >= h.ols_regression(spark, sf001).first()["r2"] - 0.05
+
+
+def test_importance_table_is_that_of_the_forest_job(spark, sf001):
+    table = {r.feature: r.importance for r in h.feature_importance_table(spark, sf001).collect()}
+    job = {r.feature: r.importance for r in h.forest_classification(spark, sf001).collect()}
+    assert table == pytest.approx(job, abs=1e-9)
