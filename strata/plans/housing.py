@@ -23,8 +23,12 @@ with fixed seeds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 from operator import and_
+from typing import TypeVar
+
 import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -35,6 +39,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from strata.operators.forest import forest_predictions
 from strata.operators.histogram import fixed_histogram, stacked_histogram
@@ -50,6 +55,7 @@ TARGET = "medv"
 ALL_COLUMNS = ["tract_id"] + FEATURES + [TARGET]
 SEED = 42
 ABOVE, BELOW = "ABOVE", "BELOW"
+Result = TypeVar("Result")
 
 
 # ---------------------------------------------------------------------------
@@ -104,6 +110,14 @@ def prepare(spark: SparkSession, base: str, checkpoint: bool = True) -> tuple[Da
     return df, stats
 
 
+def _side_by_side(spark: SparkSession, jobs: dict[str, Callable[[], Result]]) -> dict[str, Result]:
+    """The jobs' results.  They run at the same time, as boosting is a chain of
+    short stages that leaves most of a cluster idle."""
+    with ThreadPool(len(jobs)) as pool:
+        results = pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs.values()], chunksize=1)
+    return dict(zip(jobs, results))
+
+
 def _train_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
 
@@ -399,15 +413,14 @@ def regression_model_table(spark: SparkSession, base: str) -> DataFrame:
     for name, fitter in linear:
         r = _linear_fit(spark, df, fitter).first()
         rows.append((name, float(r["mse"]), float(r["r2"])))
-    trees = {
-        "forest": _deep_forest_eval(spark, df), "forest_tuned": _regressor_eval(spark, df, _forest(100, 10, 4, "sqrt")),
-        "gbt": _regressor_eval(spark, df, _gbt_regressor()),
-    }
-    for name, errors in trees.items():
-        r = errors.first()
-        rows.append((name, float(r["mse"]), float(r["r2"])))
-    cv = _forest_cv(spark, df).first()
-    rows.append(("forest_cv", float(cv["mse_mean"]), float(cv["r2_oof"])))
+    trees = _side_by_side(spark, {
+        "gbt": lambda: _regressor_eval(spark, df, _gbt_regressor()).first(),
+        "forest": lambda: _deep_forest_eval(spark, df).first(),
+        "forest_tuned": lambda: _regressor_eval(spark, df, _forest(100, 10, 4, "sqrt")).first(),
+        "forest_cv": lambda: _forest_cv(spark, df).first(),
+    })
+    for name, r in trees.items():
+        rows.append((name, float(r["mse_mean" if name == "forest_cv" else "mse"]), float(r["r2_oof" if name == "forest_cv" else "r2"])))
     return spark.createDataFrame(rows, "method string, mse double, r2 double")
 
 

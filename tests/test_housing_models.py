@@ -1,5 +1,7 @@
 """Acceptance of the learned models on the housing table."""
 
+from threading import Barrier
+
 import pytest
 
 from strata.plans import housing as h
@@ -45,3 +47,9 @@ def test_importance_table_is_that_of_the_forest_job(spark, sf001):
     table = {r.feature: r.importance for r in h.feature_importance_table(spark, sf001).collect()}
     job = {r.feature: r.importance for r in h.forest_classification(spark, sf001).collect()}
     assert table == pytest.approx(job, abs=1e-9)
+
+
+def test_models_of_a_table_are_fitted_at_the_same_time(spark):
+    both = Barrier(2, timeout=60)
+    jobs = {name: lambda n=n: (both.wait() >= 0, spark.range(n).count()) for n, name in enumerate("ab", start=3)}
+    assert h._side_by_side(spark, jobs) == {"a": (True, 3), "b": (True, 4)}
