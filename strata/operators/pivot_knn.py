@@ -1,20 +1,22 @@
 """Exact k-nearest neighbours in many dimensions, pruned around pivots.
 
 A grid over two coordinates hardly separates points that differ in many.  Here
-candidates are put into the cell of their nearest pivot, pivots being rows of
-the table itself, and distances to pivots rule out whole cells:
-
-1. Each query is compared with the members of its nearest cells, which gives an
-   upper bound of its k-th distance.
-2. By the triangle inequality no member of cell ``j`` with radius ``r`` is nearer
-   than ``d(q, p_j) - r``, nor nearer than half the way from the query's own
-   pivot ``p`` to ``p_j``: ``(d(q, p_j)^2 - d(q, p)^2) / (2 d(p, p_j))``.  Only
-   cells whose bound is within the k-th distance are compared.
-
-Comparisons run on blocks of queries and members: one matrix product gives
-distances to within rounding, and only pairs that may be among the nearest get
-an exact one.  The number of pivots is bounded, so all tasks can hold them;
-cells and the queries that visit them are cut into blocks of bounded size.
+every row belongs to the cell of its nearest pivot, pivots being rows of the
+table itself, and cells that lie together make a region.  The rows of a region
+are packed into blocks of bounded size, and blocks are compared in pairs:
+
+1. Each block of queries is compared with the members of its own region, which
+   gives an upper bound of each query's k-th distance.
+2. It then meets the blocks of all other regions.  By the triangle inequality no
+   member of cell ``j`` with radius ``r`` is nearer than ``d(q, p_j) - r``, nor
+   nearer than half the way from the query's own pivot ``p`` to ``p_j``:
+   ``(d(q, p_j)^2 - d(q, p)^2) / (2 d(p, p_j))``.  Only cells whose bound is
+   within the k-th distance are compared.
+
+A matrix product tells to within rounding which pairs may be among the nearest,
+and only those get an exact distance.  What moves between tasks is blocks, not a
+row for every query and cell, and the number of pivots is bounded, so all tasks
+can hold them.
 """
 
 from __future__ import annotations
@@ -22,16 +24,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.knn import thin_identical
 from strata.session import reliable_checkpoint
 
-MAX_PIVOTS = 1024
+MAX_PIVOTS = 8192
 _BLOCK_PAIRS = 2_000_000
+#: Above the relative rounding error of a squared distance from 32-bit products.
+_ROUNDING = 1e-5
 
 
 def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -39,88 +43,150 @@ def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T), 0)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1)
+def _regions(pivots: np.ndarray, count: int) -> np.ndarray:
+    """The region of each pivot: halves of halves along the widest dimension."""
+    region, waiting, done = np.zeros(len(pivots), np.int32), [(np.arange(len(pivots)), count)], 0
+    while waiting:
+        some, parts = waiting.pop()
+        if parts <= 1 or len(some) <= 1:
+            region[some], done = done, done + 1
+            continue
+        some = some[np.argsort(pivots[some, pivots[some].std(axis=0).argmax()], kind="stable")]
+        cut = max(1, len(some) * (parts // 2) // parts)
+        waiting += [(some[:cut], parts // 2), (some[cut:], parts - parts // 2)]
+    return region
 
 
-def _placed(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Candidates with the number of their nearest pivot and the distance to it."""
-    for batch in batches:
-        if batch.num_rows:
-            squared = _squared(_matrix(batch.column("vec")), pivots)
-            cell = squared.argmin(axis=1)
-            columns = [*batch.columns, pa.array(cell, pa.int32()), pa.array(np.sqrt(squared.min(axis=1)))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "cell", "reach"])
-
-
-class Cells:
-    """Pivots with the sizes and radii of their cells."""
-
-    def __init__(self, pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, wanted: int):
-        self.pivots, self.sizes, self.radii, self.wanted = pivots, sizes, radii, wanted
-        self.between = np.sqrt(_squared(pivots, pivots))
-
-    def nearest(self, points: np.ndarray) -> np.ndarray:
-        """Which cells are the nearest ones that hold ``wanted`` members together."""
-        away = _squared(points, self.pivots)
-        order = np.argsort(away, axis=1)
-        before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        chosen = np.empty(away.shape, bool)
-        np.put_along_axis(chosen, order, before < self.wanted, axis=1)
-        return chosen & (self.sizes > 0)
-
-    def within(self, points: np.ndarray, bound: np.ndarray) -> np.ndarray:
-        """Which cells may hold a member within each point's bound."""
-        squared = _squared(points, self.pivots)
-        own = squared.argmin(axis=1)
-        between = self.between[own]
-        halfway = (squared - squared.min(axis=1)[:, None]) / np.where(between > 0, 2 * between, np.inf)
-        least = np.maximum(np.sqrt(squared) - self.radii, halfway)
-        return (self.sizes > 0) & (least * (1 - 1e-9) - 1e-6 <= bound[:, None])
-
-
-def _visiting(batches: Iterable[pa.RecordBatch], cells: Cells, bounded: bool) -> Iterator[pa.RecordBatch]:
-    """A row for every query and cell that it visits."""
+def _placed(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, region: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows with the number of their nearest pivot and its region."""
     for batch in batches:
         for first in range(0, batch.num_rows, 1000):
             part = batch.slice(first, 1000)
-            points, bound = _matrix(part.column("vec")), part.column("bound").to_numpy()
-            row, cell = np.nonzero(cells.within(points, bound) if bounded else cells.nearest(points))
-            taken = part.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell, pa.int32())], names=[*part.schema.names, "cell"])
-
-
-def _scorer(k: int, exclude: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The ``k`` nearest members of a block for each query of a group."""
-
-    def nearest(at, bound, own_group, members, ids, groups):
-        near = _squared(at, members)
+            at = part.column("vec").flatten().to_numpy().reshape(len(part), -1)
+            cell = _squared(at, pivots).argmin(axis=1)
+            columns = [*part.columns, pa.array(cell, pa.int32()), pa.array(region[cell], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "cell", "region"])
+
+
+def _packed(group: pa.Table) -> pa.Table:
+    """A block's rows, ordered by cell, as one row."""
+    group = group.take(pa.array(np.argsort(group.column("cell").to_numpy(), kind="stable"))).combine_chunks()
+    column = lambda name: group.column(name).combine_chunks()
+    raw = lambda values: pa.array([values.to_numpy(zero_copy_only=False).tobytes()], pa.binary())
+    listed = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    packed = {"region": pa.array([group.column("region")[0].as_py()], pa.int32()), "ids": raw(column("id")), "vecs": raw(column("vec").flatten())}
+    packed |= {"cells": raw(column("cell")), "bounds": raw(column("bound")), "groups": listed(column("grp")), "payloads": listed(column("payload"))}
+    return pa.table(packed)
+
+
+class _Block:
+    """The rows of a block; ``side`` is the prefix of its columns."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, side: str):
+        column = lambda name: batch.column(f"{side}_{name}")[row]
+        read = lambda name, kind: np.frombuffer(column(name).as_py(), kind)
+        self.ids, self.cells, self.bounds = read("ids", np.int64), read("cells", np.int32), read("bounds", float).copy()
+        self.at = read("vecs", float).reshape(len(self.ids), -1)
+        self.groups, self.payloads = column("groups").values, column("payloads").values
+        starts = np.flatnonzero(np.append(True, self.cells[1:] != self.cells[:-1]))
+        self.parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(self.ids)])]
+
+
+def _codes(queries: _Block, members: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of both blocks as numbers."""
+    both = pc.dictionary_encode(pa.chunked_array([queries.groups, members.groups]).combine_chunks(), null_encoding="encode")
+    codes = both.indices.to_numpy(zero_copy_only=False)
+    return codes[: len(queries.ids)], codes[len(queries.ids) :]
+
+
+def _visits(queries: _Block, members: _Block, pivots: np.ndarray) -> np.ndarray:
+    """Which cells of ``members`` may hold one within each query's bound."""
+    cells = members.cells[[part.start for part in members.parts]]
+    radii = [np.sqrt(((members.at[part] - pivots[cell]) ** 2).sum(axis=1).max()) for part, cell in zip(members.parts, cells)]
+    squared = _squared(queries.at, pivots[cells])
+    own = ((queries.at - pivots[queries.cells]) ** 2).sum(axis=1)[:, None]
+    kinds, kind = np.unique(queries.cells, return_inverse=True)
+    between = np.sqrt(_squared(pivots[kinds], pivots[cells]))[kind]
+    halfway = (squared - own) / np.where(between > 1e-6, 2 * between, np.inf)
+    return np.maximum(np.sqrt(squared) - radii, halfway) * (1 - 1e-9) - 1e-6 <= queries.bounds[:, None]
+
+
+def _nearest(queries: _Block, members: _Block, k: int, exclude: bool, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query its ``k`` nearest members within its bound, as numbers of
+    queries and members with their squared distances."""
+    of_query, of_member = _codes(queries, members) if exclude else (None, None)
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def keep(query: np.ndarray, member: np.ndarray) -> None:
+        if exclude:
+            other = of_query[query] != of_member[member]
+            query, member = query[other], member[other]
+        exact = ((members.at[member] - queries.at[query]) ** 2).sum(axis=1)
+        within = exact <= queries.bounds[query] ** 2 * (1 + 1e-9)
+        found.append((query[within], member[within], exact[within]))
+
+    def bound(rows: np.ndarray, part: slice) -> np.ndarray:
+        """Bring the rows' bounds down to their k-th distance in ``part``."""
+        at, near_to = queries.at[rows], members.at[part]
+        near = _squared(at, near_to)
         if exclude:
-            near[own_group[:, None] == groups] = np.inf
-        slack = 1e-9 * (1 + (at * at).sum(axis=1) + (members * members).sum(axis=1).max())
-        limit = bound**2
-        if len(ids) > k and np.isinf(limit).any():
-            limit = np.minimum(limit, np.partition(near, k - 1, axis=1)[:, k - 1])
-        query, member = np.nonzero((near <= (limit + slack)[:, None]) & np.isfinite(near))
-        exact = ((members[member] - at[query]) ** 2).sum(axis=-1)
-        order = np.lexsort((ids[member], exact, query))
-        query, member, exact = query[order], member[order], exact[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        return query[place < k], member[place < k], exact[place < k]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            for row in frame.to_dict("records"):
-                ids, queries = np.asarray(row["ids"]), np.asarray(row["queries"])
-                members = np.asarray(row["vecs"], float).reshape(len(ids), -1)
-                at, bound = np.asarray(row["at"], float).reshape(len(queries), -1), np.asarray(row["bounds"], float)
-                own, groups = np.asarray(row["query_groups"], object), np.asarray(row["groups"], object)
-                step = max(1, _BLOCK_PAIRS // len(ids))
-                for first in range(0, len(queries), step):
-                    some = slice(first, first + step)
-                    query, member, exact = nearest(at[some], bound[some], own[some], members, ids, groups)
-                    label = np.asarray(row["payloads"], object)[member]
-                    yield pd.DataFrame({"query": queries[some][query], "dist2": exact, "id": ids[member], "payload": label})
+            near[of_query[rows][:, None] == of_member[part]] = np.inf
+        if near.shape[1] >= k:
+            slack = 1e-9 * (1 + (at * at).sum(axis=1) + (near_to * near_to).sum(axis=1).max())
+            queries.bounds[rows] = np.minimum(queries.bounds[rows], np.sqrt(np.partition(near, k - 1, axis=1)[:, k - 1] + slack))
+        return near
+
+    if np.isinf(queries.bounds).any():
+        for part in members.parts:
+            rows = np.flatnonzero((queries.cells == members.cells[part.start]) & np.isinf(queries.bounds))
+            step = max(1, _BLOCK_PAIRS // (part.stop - part.start))
+            for first in range(0, len(rows), step):
+                bound(rows[first : first + step], part)
+        rows, step = np.flatnonzero(np.isinf(queries.bounds)), max(1, _BLOCK_PAIRS // len(members.ids))
+        for first in range(0, len(rows), step):
+            some = rows[first : first + step]
+            near = bound(some, slice(0, len(members.ids)))
+            few = np.isinf(queries.bounds[some])
+            query, member = np.nonzero(np.isfinite(near[few]))
+            keep(some[few][query], member)
+
+    # Products of these are squared distances less the squared bounds, rounded down.
+    middle, one = queries.at.mean(axis=0), lambda rows: np.ones((len(rows), 1))
+    at, to = queries.at - middle, members.at - middle
+    size = lambda rows: (rows * rows).sum(axis=1)[:, None] * (1 - _ROUNDING)
+    kind = np.float32 if max(np.abs(at).max(), np.abs(to).max()) < 1e15 else float
+    limit = np.where(np.isinf(queries.bounds), -1.0, queries.bounds**2 * (1 + _ROUNDING))[:, None]
+    left = np.hstack([-2 * at, one(at), size(at) - limit]).astype(kind)
+    right = np.hstack([to, size(to), one(to)]).astype(kind)
+    visits = _visits(queries, members, pivots) & np.isfinite(queries.bounds)[:, None]
+    for part, visited in zip(members.parts, visits.T):
+        rows, step = np.flatnonzero(visited), max(1, _BLOCK_PAIRS // 4 // (part.stop - part.start))
+        for first in range(0, len(rows), step):
+            some = rows[first : first + step]
+            hit = np.flatnonzero(left[some] @ right[part].T <= 0)
+            if len(hit):
+                query, member = np.divmod(hit, part.stop - part.start)
+                keep(some[query], member + part.start)
+
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    query, member, exact = (np.concatenate(v) for v in zip(*found))
+    order = np.lexsort((members.ids[member], exact, query))
+    query, member, exact = query[order], member[order], exact[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[first], member[first], exact[first]
+
+
+def _scorer(k: int, exclude: bool, pivots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The ``k`` nearest members for each query of every pair of blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                queries, members = _Block(batch, row, "q"), _Block(batch, row, "m")
+                query, member, exact = _nearest(queries, members, k, exclude, pivots)
+                columns = [pa.array(queries.ids[query]), pa.array(exact), pa.array(members.ids[member]), members.payloads.take(pa.array(member))]
+                yield pa.RecordBatch.from_arrays(columns, names=["query", "dist2", "id", "payload"])
 
     return run
 
@@ -134,7 +200,7 @@ def pivot_knn(
     payload: str,
     exclude_equal: str | None = None,
     cell_rows: int = 1000,
-    block_rows: int = 4096,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """For every query row the ``k`` nearest candidates by Euclidean distance
     over ``dims``, equal distances going to the smaller id.
@@ -153,50 +219,38 @@ def pivot_knn(
     count = rows.count()
     n_pivots = int(min(max(count // cell_rows, 1), MAX_PIVOTS))
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("vec").collect()
-    asked = queries.select(F.col(id_col).cast("bigint").alias("query"), vector, group, F.lit(float("inf")).alias("bound"))
     payload_type = rows.schema["payload"].dataType.simpleString()
     if not chosen:
         empty = f"{id_col} bigint, neighbours array<struct<dist2: double, id: bigint, payload: {payload_type}>>"
         return queries.sparkSession.createDataFrame([], empty)
     pivots = np.array([r.vec for r in chosen])
-
-    schema = f"id bigint, vec array<double>, grp string, payload {payload_type}, cell int, reach double"
-    placed = reliable_checkpoint(rows.mapInArrow(lambda b: _placed(b, pivots), schema))
-    sizes, radii = np.zeros(n_pivots, np.int64), np.zeros(n_pivots)
-    for row in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("reach").alias("reach")).collect():
-        sizes[row.cell], radii[row.cell] = row.n, row.reach
-    cells = Cells(pivots, sizes, radii, 4 * k)
-
-    def dealt(frame: DataFrame, counts: np.ndarray, key: str) -> DataFrame:
-        """Blocks of about ``block_rows`` rows of each cell."""
-        blocks = F.array(*[F.lit(int(-(-n // block_rows) or 1)) for n in counts])
-        return frame.withColumn("block", F.pmod(F.xxhash64(key), F.get(blocks, F.col("cell"))))
-
-    members = dealt(placed, sizes, "id").groupBy("cell", "block").agg(F.collect_list(F.struct("id", "vec", "grp", "payload")).alias("m"))
-    members = reliable_checkpoint(members.select(
-        "cell", F.col("m.id").alias("ids"), F.flatten("m.vec").alias("vecs"), F.col("m.grp").alias("groups"), F.col("m.payload").alias("payloads")
-    ))
-
-    def compared(asked: DataFrame, bounded: bool) -> DataFrame:
-        visits = asked.mapInArrow(lambda b: _visiting(b, cells, bounded), "query bigint, vec array<double>, grp string, bound double, cell int")
-        visits = reliable_checkpoint(visits)
-        n = np.zeros(n_pivots, np.int64)
-        for row in visits.groupBy("cell").agg(F.count("*").alias("n")).collect():
-            n[row.cell] = row.n
-        groups = dealt(visits, n, "query").groupBy("cell", "block").agg(F.collect_list(F.struct("query", "vec", "grp", "bound")).alias("q"))
-        groups = groups.select(
-            "cell", F.col("q.query").alias("queries"), F.flatten("q.vec").alias("at"), F.col("q.grp").alias("query_groups"), F.col("q.bound").alias("bounds")
-        )
-        found = groups.join(members, "cell").drop("cell").mapInPandas(
-            _scorer(k, bool(exclude_equal)), f"query bigint, dist2 double, id bigint, payload {payload_type}"
-        )
-        return _k_nearest(found, k)
-
-    near = reliable_checkpoint(compared(asked, False))
-    kth = F.when(F.size("neighbours") == k, F.sqrt(F.element_at("neighbours", -1).getField("dist2"))).otherwise(float("inf"))
-    bounds = near.select("query", kth.alias("bound"))
-    known = asked.drop("bound").join(bounds, "query", "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
-    return compared(known, True).withColumnRenamed("query", id_col)
+    # Blocks of half the allowed size leave room for uneven regions; smaller tables get enough blocks to keep a cluster busy.
+    region = _regions(pivots, max(-(-2 * count // block_rows), min(count // 8000, 48)))
+
+    def blocks(frame: DataFrame, side: str, together: int = 1) -> DataFrame:
+        """The rows of each region in blocks of about ``block_rows`` rows at most,
+        about ``together`` regions a partition."""
+        point = f"id bigint, vec array<double>, grp string, payload {payload_type}, bound double, cell int, region int"
+        placed = reliable_checkpoint(frame.select("id", "vec", "grp", "payload", "bound").mapInArrow(lambda b: _placed(b, pivots, region), point))
+        sizes = {r.region: r["count"] for r in placed.groupBy("region").count().collect()}
+        parts = F.array(*[F.lit(-(-sizes.get(r, 1) // block_rows)) for r in range(region.max() + 1)])
+        dealt = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.get(parts, F.col("region"))))
+        schema = f"region int, ids binary, vecs binary, cells binary, bounds binary, groups array<string>, payloads array<{payload_type}>"
+        packed = dealt.repartition(-(-len(sizes) // together) or 1, "region", "part").groupBy("region", "part").applyInArrow(_packed, schema)
+        return reliable_checkpoint(packed.select(*[F.col(c).alias(f"{side}_{c}") for c in packed.columns]))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return pairs.mapInArrow(_scorer(k, bool(exclude_equal), pivots), f"query bigint, dist2 double, id bigint, payload {payload_type}")
+
+    unbounded = F.lit(float("inf"))
+    asked = queries.select(F.col(id_col).cast("bigint").alias("id"), vector, group, F.lit(None).cast(payload_type).alias("payload"))
+    members = blocks(rows.withColumn("bound", unbounded), "m", together=8)
+    near = reliable_checkpoint(compared(blocks(asked.withColumn("bound", unbounded), "q").join(members, F.col("q_region") == F.col("m_region"))))
+    kth = _k_nearest(near, k).where(F.size("neighbours") == k)
+    kth = kth.select(F.col("query").alias("id"), F.sqrt(F.element_at("neighbours", -1).getField("dist2")).alias("bound"))
+    known = asked.join(kth, "id", "left").withColumn("bound", F.coalesce("bound", unbounded))
+    others = blocks(known, "q").join(members.hint("shuffle_replicate_nl"), F.col("q_region") != F.col("m_region"))
+    return _k_nearest(near.unionByName(compared(others)), k).withColumnRenamed("query", id_col)
 
 
 def _k_nearest(found: DataFrame, k: int) -> DataFrame:

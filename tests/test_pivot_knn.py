@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from strata.operators import pivot_knn as blocks
 from strata.operators.pivot_knn import pivot_knn
 
 
@@ -33,3 +35,24 @@ def test_few_and_no_candidates(spark):
     got = {r.id: [n.id for n in r.neighbours] for r in pivot_knn(df, df, 3, ["a"], "id", "label", "id").collect()}
     assert got == {1: [2], 2: [1]}
     assert pivot_knn(df, df.limit(0), 3, ["a"], "id", "label").count() == 0
+
+
+def _block(x, ids, cells, bound):
+    columns = {"id": ids, "vec": pa.array(list(x)), "grp": pa.array((ids % 3).astype(str)), "payload": pa.array(["L"] * len(ids))}
+    rows = pa.table(columns | {"bound": np.full(len(ids), bound), "cell": pa.array(cells, pa.int32()), "region": pa.array(cells * 0, pa.int32())})
+    packed = blocks._packed(rows).to_batches()[0]
+    return blocks._Block(packed.rename_columns([f"q_{name}" for name in packed.schema.names]), 0, "q")
+
+
+def test_whole_blocks_are_compared_and_far_cells_skipped():
+    rng = np.random.default_rng(5)
+    pivots = np.array([[0.0] * 4, [3.0] * 4, [40.0] * 4])
+    x = np.concatenate([rng.normal(p, 1, (300, 4)) for p in pivots])
+    ids, cells = rng.permutation(900), ((x[:, None] - pivots) ** 2).sum(axis=2).argmin(axis=1)
+    members, asked = _block(x, ids, cells, np.inf), cells < 2
+    wanted = {q: n for q, n in _brute(x, ids, ids % 3, 5).items() if q in ids[asked]}
+    for bound in (np.inf, 6.0):
+        queries = _block(x[asked], ids[asked], cells[asked], bound)
+        query, member, _ = blocks._nearest(queries, members, 5, True, pivots)
+        assert {int(i): [int(j) for j in members.ids[member[query == n]]] for n, i in enumerate(queries.ids)} == wanted
+        assert not blocks._visits(queries, members, pivots)[:, 2].any()
