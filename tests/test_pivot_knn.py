@@ -56,3 +56,20 @@ def test_whole_blocks_are_compared_and_far_cells_skipped():
         query, member, _ = blocks._nearest(queries, members, 5, True, pivots)
         assert {int(i): [int(j) for j in members.ids[member[query == n]]] for n, i in enumerate(queries.ids)} == wanted
         assert not blocks._visits(queries, members, pivots)[:, 2].any()
+
+
+def test_a_query_meets_a_smaller_share_of_a_larger_table():
+    """Cells are boxes that shrink as rows are added, so the rows compared with a
+    query grow far slower than the table."""
+    rng = np.random.default_rng(8)
+    shares = []
+    for n in (4_000, 40_000):
+        x = rng.normal(0, 1, (n, 6)) * [3, 3, 2, 1, 1, 1]
+        ids = np.arange(n)
+        members = _block(x, ids, blocks._cells(x, 100), np.inf)
+        asked = ids[:200]
+        kth = np.sqrt(np.sort(((x[asked, None] - x) ** 2).sum(axis=2), axis=1)[:, 5])
+        queries = _block(x[asked], asked, asked * 0, np.inf)
+        queries.bounds[:] = kth[queries.ids]
+        shares.append(blocks._visits(queries, members, x[:50]).mean())
+    assert shares[1] < shares[0] / 3
