@@ -17,8 +17,9 @@ The prepared table is checkpointed into the shared folder before fitting, so
 iterative fits reread files instead of rescanning and re-aggregating.
 Linear models solve exactly on distributed moments
 (``strata.operators.linear``); forests of fully grown trees are those of
-``strata.operators.forest``; other trees, forests and boosting are MLlib's, all
-with fixed seeds.
+``strata.operators.forest``, the cross-validated forest is that of
+``strata.operators.binned_forest``; other trees, forests and boosting are MLlib's,
+all with fixed seeds.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from strata.operators.binned_forest import out_of_fold_predictions
 from strata.operators.forest import forest_predictions
 from strata.operators.histogram import fixed_histogram, stacked_histogram
 from strata.operators.knn import exact_knn, majority_vote
@@ -385,16 +387,11 @@ def forest_regression_cv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _forest_cv(spark: SparkSession, df: DataFrame) -> DataFrame:
-    ensure_rdd_checkpoint_dir(spark)
-    preds = None
-    for k in range(5):
-        p = _fit_predict_regressor(_forest(300, 5, 4, "sqrt"), df.filter(F.col("fold") != k), df.filter(F.col("fold") == k))
-        preds = p if preds is None else preds.unionByName(p)
-    preds = reliable_checkpoint(preds)
-    err = F.col(TARGET) - F.col("pred")
+    preds = reliable_checkpoint(out_of_fold_predictions(df, FEATURES, TARGET, "tract_id", "fold", trees=300, depth=5, min_leaf=4, tries=4, seed=SEED))
+    err = F.col("y") - F.col("prediction")
     per_fold = preds.groupBy("fold").agg(F.avg(err * err).alias("mse"))
     fold_stats = per_fold.agg(F.avg("mse").alias("mse_mean"), F.stddev_pop("mse").alias("mse_std")).first()
-    _, r2 = regression_errors(preds, TARGET, "pred")
+    _, r2 = regression_errors(preds, "y", "prediction")
     return spark.createDataFrame(
         [(float(fold_stats["mse_mean"]), float(fold_stats["mse_std"]), r2)],
         "mse_mean double, mse_std double, r2_oof double",
